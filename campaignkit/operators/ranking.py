@@ -6,6 +6,11 @@ are range-partitioned on the full sort key instead: a big group spreads over man
 Each row's rank is then its position inside its task plus the number of rows of its group
 that landed in earlier tasks. Both parts come from small aggregates (one row per task and
 group), so no task ever holds a whole group.
+
+The placed rows are checkpointed to the shared checkpoint folder before the small tables
+are derived from them. Two separately planned copies of one range repartition may sample
+different bounds, so every branch must read the same materialised placement; the
+checkpoint also cuts the lineage a lost executor would otherwise recompute.
 """
 
 from __future__ import annotations
@@ -13,11 +18,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campaignkit.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _place(df: DataFrame, sort_key: list[Column], n: int) -> DataFrame:
+    """Range-partition on ``sort_key``, sort each task, number rows within their task, materialise."""
+    checkpoint_root(df.sparkSession)
+    placed = (
+        df.repartitionByRange(n, *sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn(
+            "_seq",
+            F.monotonically_increasing_id()
+            - F.shiftleft(F.spark_partition_id().cast("long"), 33),
+        )
+    )
+    return placed.checkpoint(eager=True)
+
+
 def group_row_number(
     df: DataFrame,
     keys: list[str],
@@ -32,18 +55,7 @@ def group_row_number(
     """
     n = partitions or _partitions(df)
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    # An explicit partition count keeps adaptive execution from merging these partitions,
-    # so the partition ids seen by both branches below are the same.
-    placed = (
-        df.repartitionByRange(n, *sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn(
-            "_seq",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.spark_partition_id().cast("long"), 33),
-        )
-    )
+    placed = _place(df, sort_key, n)
     # One row per (task, group): where the group starts in that task and how many rows it has.
     pieces = placed.groupBy("_task", *keys).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")
@@ -64,3 +76,38 @@ def group_row_number(
     joined = placed.join(pieces, cond, "inner")
     rank = (F.col("_seq") - F.col("_first") + F.col("_carry") + 1).cast("int")
     return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
+
+
+def sort_rank(
+    df: DataFrame,
+    order: list[Column],
+    keys: list[str],
+    name: str = "sort_rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: SQL ``rank()`` over the whole table in ``order``, computed without one task.
+
+    ``keys`` are the columns ``order`` sorts on; rows equal in them tie and share the position
+    of the first of them. Rows are range-partitioned on ``order``; the position of each
+    task's first row comes from a table of one count per task, and the first position of each
+    key from one row per (task, key). Those small tables join back on (task, key).
+    """
+    n = partitions or _partitions(df)
+    placed = _place(df, list(order), n)
+    per_task = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per task: the window over it is bounded by the partition count.
+    offsets = per_task.select(
+        F.col("_task").alias("_otask"),
+        (F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")).alias("_offset"),
+    )
+    pieces = placed.groupBy("_task", *keys).agg(F.min("_seq").alias("_first"))
+    pieces = pieces.join(F.broadcast(offsets), F.col("_task") == F.col("_otask")).select(
+        F.col("_task").alias("_ptask"),
+        *[F.col(k).alias(f"_pkey{i}") for i, k in enumerate(keys)],
+        (F.min(F.col("_offset") + F.col("_first")).over(Window.partitionBy(*keys)) + 1).alias("_rank"),
+    )
+    cond = [F.col("_task") == F.col("_ptask")] + [
+        F.col(k).eqNullSafe(F.col(f"_pkey{i}")) for i, k in enumerate(keys)
+    ]
+    joined = placed.join(pieces, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns], F.col("_rank").cast("bigint").alias(name))
