@@ -44,22 +44,14 @@ def agency_members(roster: DataFrame, agency: str | None = None) -> DataFrame:
     return r.select("nickname").distinct().withColumn("is_institution", F.lit(1))
 
 
-def upsert_latest(
-    spark, table_path: str, updates: DataFrame, key: list[str], newest: list[str]
-) -> DataFrame:
-    """Merge ``updates`` into the table at ``table_path``: per key the row greatest in ``newest`` wins.
+def upsert_accounts(spark, table_path: str, accounts: DataFrame) -> DataFrame:
+    """Merge the newest registrations into the lasting account table at ``table_path``.
 
-    The merged result is written as a new snapshot folder next to the old ones and becomes
-    the current one only once fully written, so a failed run leaves the table as it was.
-    Running twice with the same input gives the same table.
+    Per ``red_id`` the newer ``submitted_at`` wins (ties to the greater cleaned fields), so
+    running twice on the same input leaves the table as it was.
     """
-    from campaignkit.sources.snapshots import read_current, write_next
+    from campaignkit.sources.snapshots import read_current, upsert
 
-    current = read_current(spark, table_path)
-    cols = updates.columns
-    merged = updates if current is None else current.select(*cols).unionByName(updates)
-    others = [c for c in cols if c not in key and c not in newest]
-    best = merged.groupBy(*key).agg(F.max(F.struct(*newest, *others)).alias("_best"))
-    result = best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in newest + others])
-    write_next(spark, table_path, result.select(*cols))
-    return read_current(spark, table_path)
+    fresh = latest_accounts(accounts).select("red_id", "submitted_at", *ACCOUNT_FIELDS)
+    upsert(spark, table_path, fresh, ["red_id"], ["submitted_at", *ACCOUNT_FIELDS])
+    return read_current(spark, table_path).select("red_id", *ACCOUNT_FIELDS, "submitted_at")

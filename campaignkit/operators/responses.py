@@ -34,16 +34,10 @@ def _is_object(text: Column) -> Column:
     return F.from_json(text, "map<string,string>").isNotNull()
 
 
-def validate_attempts(responses: DataFrame) -> DataFrame:
-    """One row per distinct (request_id, page_num, attempt) with ``valid``, ``reason`` and ``chosen``.
-
-    ``reason`` is the HTTP status when it is not 200, else ``invalid_json`` when the body is
-    not a JSON object, else ``bad_envelope`` when the endpoint's envelope check fails.
-    ``chosen`` marks the valid attempt with the smallest number per (request_id, page_num).
-    """
-    attempts = responses.select(
-        "request_id", "page_num", "attempt", "endpoint", "http_status", "body"
-    ).dropDuplicates(["request_id", "page_num", "attempt"])
+def validate_row(attempts: DataFrame) -> DataFrame:
+    """Add ``reason`` to each attempt: the HTTP status when it is not 200, else ``invalid_json``
+    when the body is not a JSON object, else ``bad_envelope`` when the endpoint's envelope
+    check fails; null for a valid attempt. Each row is judged on its own."""
     env = _envelope(F.col("body"))
     data_text = F.get_json_object(F.col("body"), "$.data")
     envelope_ok = (
@@ -61,8 +55,19 @@ def validate_attempts(responses: DataFrame) -> DataFrame:
         .when(F.col("body").isNull() | ~_is_object(F.col("body")), F.lit("invalid_json"))
         .when(~envelope_ok, F.lit("bad_envelope"))
     )
-    checked = attempts.select(
-        "request_id", "page_num", "attempt", "endpoint", reason.alias("reason")
+    return attempts.withColumn("reason", reason)
+
+
+def validate_attempts(responses: DataFrame) -> DataFrame:
+    """One row per distinct (request_id, page_num, attempt) with ``valid``, ``reason`` and ``chosen``.
+
+    ``chosen`` marks the valid attempt with the smallest number per (request_id, page_num).
+    """
+    attempts = responses.select(
+        "request_id", "page_num", "attempt", "endpoint", "http_status", "body"
+    ).dropDuplicates(["request_id", "page_num", "attempt"])
+    checked = validate_row(attempts).select(
+        "request_id", "page_num", "attempt", "endpoint", "reason"
     ).withColumn("valid", F.col("reason").isNull())
     first_valid = (
         checked.where("valid")

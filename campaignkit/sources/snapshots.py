@@ -55,3 +55,39 @@ def write_next(spark: SparkSession, table_path: str, df: DataFrame) -> int:
     nxt = (versions[-1] + 1) if versions else 1
     df.write.mode("error").parquet(version_path(table_path, nxt))
     return nxt
+
+
+def write_version(spark: SparkSession, table_path: str, df: DataFrame, version: int) -> None:
+    """Write ``df`` as snapshot ``version``, replacing an unfinished or repeated write of it.
+
+    Streaming jobs pass ``batch id + 1``: a micro-batch that is run again after a failure
+    rewrites the same snapshot instead of adding another.
+    """
+    df.write.mode("overwrite").parquet(version_path(table_path, version))
+
+
+def upsert(
+    spark: SparkSession,
+    table_path: str,
+    updates: DataFrame,
+    key: list[str],
+    order: list[str],
+    version: int | None = None,
+) -> None:
+    """Merge ``updates`` into the table: per ``key`` the row greatest in ``order`` wins.
+
+    One aggregate over old and new rows, with a map-side partial step per key; the merged
+    state is written as the next snapshot (or as ``version`` when given).
+    """
+    from pyspark.sql import functions as F
+
+    current = read_current(spark, table_path)
+    cols = updates.columns
+    merged = updates if current is None else current.select(*cols).unionByName(updates)
+    rest = [c for c in cols if c not in key and c not in order]
+    best = merged.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_best"))
+    result = best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*cols)
+    if version is None:
+        write_next(spark, table_path, result)
+    else:
+        write_version(spark, table_path, result, version)
