@@ -360,3 +360,13 @@ def approx_like_quantiles(spark: SparkSession, root: str) -> DataFrame:
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+def payee_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Account ids sharing a phone, bank card or ID number, grouped into one real payee."""
+    from campaignkit.operators.clusters import identity_clusters
+
+    accounts = read_table(spark, root, "accounts").select(
+        "red_id", "cloud_phone", "cloud_bank_number", "cloud_id_number"
+    )
+    return identity_clusters(accounts)
