@@ -105,3 +105,45 @@ def simple_wan(raw: Column | str) -> Column:
     scaled = F.when(numeric >= 10000, numeric / 10000.0).otherwise(numeric)
     value = F.when(before_unit != "", before_unit.try_cast("double")).otherwise(scaled)
     return F.coalesce(F.when((t.isNotNull()) & (t != ""), value), F.lit(0.0))
+
+
+def follower_sql(raw: str, p: str) -> str:
+    """DuckDB select-list items computing ``{p}wan`` and ``{p}issues`` from ``raw`` (same rules)."""
+    from campaignkit.functions.text import WS_SQL, _DIGITS_FROM, _DIGITS_TO
+
+    d = "\\p{Nd}"
+    return f"""
+    trim({raw}, {WS_SQL}) AS {p}t,
+    replace({p}t, ' ', '') AS {p}s,
+    CASE WHEN regexp_matches({p}s, '[A-VX-Za-vx-z]') THEN NULL
+         WHEN regexp_full_match({p}s, '{d}+,{d}+[wW万]?') THEN replace({p}s, ',', '.')
+         ELSE replace({p}s, ',', '') END AS {p}x,
+    regexp_extract({p}x, '({d}+(?:\\.{d}+)?)', 1) AS {p}n,
+    regexp_matches({p}x, '[wW万]') AS {p}unit,
+    try_cast(translate({p}n, '{_DIGITS_FROM}', '{_DIGITS_TO}') AS DOUBLE) AS {p}v,
+    ({p}unit OR contains({p}x, '.')) AS {p}already,
+    (NOT {p}already AND {p}v < 100) AS {p}small,
+    CASE WHEN {p}already OR {p}small THEN {p}v ELSE {p}v / 10000.0 END AS {p}w,
+    CASE WHEN {raw} IS NULL THEN 'null_value' WHEN {p}t = '' THEN 'empty'
+         WHEN {p}x IS NULL THEN 'bad_letter' WHEN {p}n = '' THEN 'no_number' END AS {p}term,
+    CASE WHEN {p}term IS NULL THEN round({p}w, 4) END AS {p}wan,
+    CASE WHEN {p}term IS NOT NULL THEN [{p}term]
+         ELSE list_filter([
+            CASE WHEN NOT {p}unit AND regexp_matches({p}t, '{d}{{9,}}') THEN 'long_digits' END,
+            CASE WHEN {p}small THEN 'small_integer' END,
+            CASE WHEN {p}w > 10 THEN 'very_large' END], lambda x: x IS NOT NULL) END AS {p}issues"""
+
+
+def simple_wan_sql(raw: str) -> str:
+    """DuckDB expression for the simpler converter."""
+    from campaignkit.functions.text import WS_CLASS_SQL, WS_SQL
+
+    t = f"trim({raw}, {WS_SQL})"
+    unit = f"regexp_extract({t}, '([0-9]+(?:\\.[0-9]+)?){WS_CLASS_SQL}*万', 1)"
+    cleaned = f"regexp_replace({t}, '[^0-9.\\-]', '', 'g')"
+    numeric = f"CASE WHEN regexp_full_match({cleaned}, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN try_cast({cleaned} AS DOUBLE) END"
+    scaled = f"CASE WHEN {numeric} >= 10000 THEN {numeric} / 10000.0 ELSE {numeric} END"
+    return (
+        f"coalesce(CASE WHEN {t} IS NOT NULL AND {t} <> '' THEN "
+        f"(CASE WHEN {unit} <> '' THEN try_cast({unit} AS DOUBLE) ELSE {scaled} END) END, 0.0)"
+    )

@@ -109,3 +109,24 @@ def contains_any(col: Column, keywords: list[str]) -> Column:
         return F.lit(False)
     words = F.array(*[F.lit(k) for k in keywords])
     return F.coalesce(F.exists(words, lambda k: F.contains(col, k)), F.lit(False))
+
+
+# ---- the same rules as DuckDB SQL text, for reference queries in tests -----------------------
+
+# The white-space set as a DuckDB expression (a concatenation of chr() calls).
+WS_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+# The white-space set as an RE2 character class for DuckDB's regular expressions.
+WS_CLASS_SQL = WS_CLASS
+
+
+def trim_sql(col: str) -> str:
+    return f"trim({col}, {WS_SQL})"
+
+
+def clean_count_sql(col: str) -> str:
+    kept = f"regexp_replace({col}, '[^0-9.\\-]', '', 'g')"
+    return f"coalesce(CASE WHEN regexp_full_match({kept}, '-?[0-9]+') THEN try_cast({kept} AS BIGINT) END, 0)"
+
+
+def explore_note_id_sql(col: str) -> str:
+    return f"nullif(regexp_extract({col}, '/explore/([0-9a-f]{{24}})', 1), '')"

@@ -36,3 +36,15 @@ def parse_form_time(col: Column | str) -> Column:
 def parseable_form_time(col: Column | str) -> Column:
     """True when the text reads as a form time."""
     return parse_form_time(col).isNotNull()
+
+
+def form_time_sql(col: str) -> str:
+    """DuckDB expression with the same form-time rule."""
+    from campaignkit.functions.text import WS_SQL
+
+    t = f"trim({col}, {WS_SQL})"
+    tail = "(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+    ok = f"regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}{tail}|[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}{tail}')"
+    norm = f"replace(replace({t}, '/', '-'), 'T', ' ')"
+    fmts = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']"
+    return f"CASE WHEN {ok} THEN try_strptime({norm}, {fmts}) END"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignkit.functions.followers import issue_text, simple_wan, with_follower_wan
+from campaignkit.functions.followers import follower_sql, issue_text, simple_wan, simple_wan_sql, with_follower_wan
 from campaignkit.sources.tables import read_table
 
 
@@ -54,3 +54,17 @@ def audit_sheet(audit: DataFrame) -> DataFrame:
         F.col("wan").alias("统一为万(数值)"),
         issue_text(F.col("issues"), F.col("raw")).alias("备注"),
     )
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) -------------------------------
+
+FOLLOWER_AUDIT_SQL = f"""
+SELECT row_id, raw, f_wan AS wan, f_issues AS issues
+FROM (SELECT row_id, fans AS raw, {follower_sql('fans', 'f_')} FROM submissions)"""
+
+FOLLOWER_QUALITY_SUMMARY_SQL = f"""
+SELECT campaign, count(*) AS rows, count(*) FILTER (WHERE len(f_issues) > 0) AS warned,
+       count(*) FILTER (WHERE f_wan IS NULL) AS unrecognised
+FROM (SELECT campaign, {follower_sql('fans', 'f_')} FROM submissions) GROUP BY campaign"""
+
+FOLLOWERS_TO_WAN_SQL = f"SELECT row_id, {simple_wan_sql('fans')} AS wan FROM submissions"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignkit.functions.text import first_url
+from campaignkit.functions.text import WS_SQL, first_url
 from campaignkit.sources.tables import read_table
 
 
@@ -20,3 +20,10 @@ def scan_links(link_lines: DataFrame) -> DataFrame:
 def scan_url_list(spark: SparkSession, root: str) -> DataFrame:
     """The usable links of every uploaded list."""
     return scan_links(read_table(spark, root, "link_lines").select("list_name", "line_no", "line"))
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) -------------------------------
+
+SCAN_URL_LIST_SQL = f"""
+SELECT list_name, line_no, regexp_extract(line, '(https?://[^' || {WS_SQL} || ']*)', 1) AS url
+FROM link_lines WHERE regexp_matches(line, 'https?://')"""

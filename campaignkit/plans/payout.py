@@ -18,8 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignkit.functions.followers import follower_sql as _follower_sql
 from campaignkit.functions.followers import with_follower_wan
+from campaignkit.functions.text import WS_SQL as _WS
 from campaignkit.functions.text import clean_count, explore_note_id, utrim
+from campaignkit.functions.text import clean_count_sql as _count_sql
+from campaignkit.functions.text import explore_note_id_sql as _note_id_sql
+from campaignkit.functions.text import trim_sql as _trim
+from campaignkit.functions.times import form_time_sql as _time_sql
 from campaignkit.functions.times import parseable_form_time
 from campaignkit.operators.accounts import agency_members, latest_accounts
 from campaignkit.operators.ranking import group_row_number
@@ -370,3 +376,150 @@ def payee_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
         "red_id", "cloud_phone", "cloud_bank_number", "cloud_id_number"
     )
     return identity_clusters(accounts)
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) -------------------------------
+
+_REGISTRY_CTE = f"""
+registrations AS (
+  SELECT red_id, {_trim('nickname')} AS nickname, {_trim('cloud_name')} AS cloud_name,
+         {_trim('cloud_phone')} AS cloud_phone,
+         regexp_replace(cloud_bank_number, '[' || {_WS} || ']', '', 'g') AS cloud_bank_number,
+         {_trim('cloud_id_number')} AS cloud_id_number, {_time_sql('submitted_at')} AS submitted_at
+  FROM accounts WHERE red_id IS NOT NULL
+),
+registry AS (
+  SELECT red_id, nickname, cloud_name, cloud_phone, cloud_bank_number, cloud_id_number, submitted_at
+  FROM registrations WHERE submitted_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY red_id ORDER BY submitted_at DESC, nickname DESC NULLS LAST,
+    cloud_name DESC NULLS LAST, cloud_phone DESC NULLS LAST, cloud_bank_number DESC NULLS LAST,
+    cloud_id_number DESC NULLS LAST) = 1
+)"""
+
+ACCOUNT_REGISTRY_SQL = f"WITH {_REGISTRY_CTE} SELECT * FROM registry"
+
+AGENCY_MEMBERS_SQL = f"""
+SELECT DISTINCT {_trim('nickname')} AS nickname, 1 AS is_institution FROM roster
+WHERE {_trim('nickname')} IS NOT NULL AND {_trim('nickname')} <> ''"""
+
+CLEAN_COUNTS_SQL = f"""
+SELECT row_id, {_count_sql('like_number')} AS like_number, {_count_sql('collect')} AS collect,
+       {_count_sql('comment')} AS comment FROM submissions"""
+
+RANK_POSTS_SQL = f"""
+SELECT row_id, campaign, nickname, likes,
+       row_number() OVER (PARTITION BY campaign, nickname ORDER BY likes DESC, row_id) AS post_rank
+FROM (SELECT row_id, campaign, {_trim('nickname')} AS nickname, {_count_sql('like_number')} AS likes
+      FROM submissions WHERE note_url IS NOT NULL AND note_url <> '')"""
+
+
+def _payout_sql(mode: str) -> str:
+    strings = ["campaign", "submitter", "submission_time", "nickname", "note_url", "douyin_name",
+               "douyin_url", "like_number_1", "collect_1", "comment_1"]
+    internal = " ".join(f"WHEN f_wan >= {t} THEN {r}" for t, r in INTERNAL_RATES)
+    external = " ".join(f"WHEN f_wan >= {t} THEN {r}" for t, r in EXTERNAL_RATES)
+    bonus = " ".join(f"WHEN like_number >= {t} THEN {r}" for t, r in BONUS_RATES)
+    base = {
+        "internal": f"CASE {internal} ELSE 0 END",
+        "external": f"CASE {external} ELSE 0 END",
+        "both": f"CASE WHEN is_mcn = 1 THEN (CASE {internal} ELSE 0 END) ELSE (CASE {external} ELSE 0 END) END",
+    }[mode]
+    return f"""
+WITH {_REGISTRY_CTE},
+kept AS (
+  SELECT row_id, {', '.join(f"{_trim(c)} AS {c}" for c in strings)}, fans,
+         {_count_sql('like_number')} AS like_number, {_count_sql('collect')} AS collect,
+         {_count_sql('comment')} AS comment
+  FROM submissions WHERE note_url IS NOT NULL AND note_url <> ''
+),
+cleaned AS (SELECT *, {_follower_sql('fans', 'f_')} FROM kept),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY campaign, nickname ORDER BY like_number DESC, row_id) AS INT) AS row_number
+  FROM cleaned
+),
+members AS (
+  SELECT DISTINCT {_trim('nickname')} AS nickname FROM roster
+  WHERE {_trim('nickname')} IS NOT NULL AND {_trim('nickname')} <> ''
+),
+flagged AS (
+  SELECT r.*, CASE WHEN m.nickname IS NULL THEN 0 ELSE 1 END AS is_mcn
+  FROM ranked r LEFT JOIN members m ON r.nickname = m.nickname
+)
+SELECT p.row_id, p.campaign, p.submitter, p.submission_time, p.nickname, p.f_wan AS fans, p.note_url,
+       p.like_number, p.collect, p.comment, p.row_number, CAST(p.is_mcn AS INT) AS is_mcn,
+       CAST(CASE WHEN p.row_number = 1 THEN {base} ELSE 0 END AS INT) AS base_reward,
+       CAST(CASE {bonus} ELSE 0 END AS INT) AS amount_of_reward,
+       CASE WHEN p.row_number <> 1 THEN '{NOT_TOP_REMARK}' ELSE '' END AS remark,
+       p.douyin_name, p.douyin_url, p.like_number_1, p.collect_1, p.comment_1,
+       a.cloud_name, a.cloud_phone, a.cloud_bank_number, a.cloud_id_number
+FROM flagged p LEFT JOIN registry a ON p.nickname = a.nickname"""
+
+
+PAYOUT_REPORT_SQL = _payout_sql("both")
+PAYOUT_REPORT_INTERNAL_SQL = _payout_sql("internal")
+PAYOUT_REPORT_EXTERNAL_SQL = _payout_sql("external")
+
+PAYOUT_BY_PAYEE_SQL = f"""
+SELECT campaign, cloud_bank_number, cloud_name, count(*) AS posts,
+       CAST(sum(base_reward) AS BIGINT) AS base_total, CAST(sum(amount_of_reward) AS BIGINT) AS bonus_total,
+       CAST(sum(base_reward) + sum(amount_of_reward) AS BIGINT) AS total
+FROM ({PAYOUT_REPORT_SQL}) WHERE cloud_bank_number IS NOT NULL
+GROUP BY campaign, cloud_bank_number, cloud_name"""
+
+CAMPAIGN_PAYOUT_TOTALS_SQL = f"""
+SELECT campaign, count(*) AS posts, count(*) FILTER (WHERE base_reward + amount_of_reward > 0) AS paid_posts,
+       count(DISTINCT nickname) + max(CASE WHEN nickname IS NULL THEN 1 ELSE 0 END) AS creators,
+       CAST(sum(base_reward) AS BIGINT) AS base_total, CAST(sum(amount_of_reward) AS BIGINT) AS bonus_total
+FROM ({PAYOUT_REPORT_SQL}) GROUP BY campaign"""
+
+PAYOUT_MATCH_STATS_SQL = f"""
+WITH {_REGISTRY_CTE},
+registered AS (SELECT count(DISTINCT nickname) + max(CASE WHEN nickname IS NULL THEN 1 ELSE 0 END) AS n FROM registry),
+submitted AS (
+  SELECT campaign, count(DISTINCT nickname) + max(CASE WHEN nickname IS NULL THEN 1 ELSE 0 END) AS submitted
+  FROM (SELECT {_trim('campaign')} AS campaign, {_trim('nickname')} AS nickname FROM submissions
+        WHERE note_url IS NOT NULL AND note_url <> '') GROUP BY campaign
+),
+matched AS (
+  SELECT campaign, count(DISTINCT CASE WHEN cloud_name IS NOT NULL THEN nickname END) AS matched
+  FROM ({PAYOUT_REPORT_SQL}) GROUP BY campaign
+)
+SELECT s.campaign, s.submitted, (SELECT n FROM registered) AS registered, m.matched
+FROM submitted s JOIN matched m ON s.campaign = m.campaign"""
+
+UNREGISTERED_NICKNAMES_SQL = f"""
+WITH {_REGISTRY_CTE},
+subs AS (SELECT row_id, campaign, {_trim('nickname')} AS nickname FROM submissions
+         WHERE note_url IS NOT NULL AND note_url <> '')
+SELECT campaign, nickname, count(*) AS posts, min(row_id) AS first_row_id FROM subs
+WHERE nickname IS NOT NULL AND nickname <> ''
+  AND nickname NOT IN (SELECT nickname FROM registry WHERE nickname IS NOT NULL)
+GROUP BY campaign, nickname"""
+
+SHARED_NICKNAME_ACCOUNTS_SQL = f"""
+WITH {_REGISTRY_CTE}
+SELECT nickname, count(*) AS accounts, list_sort(list(red_id)) AS red_ids FROM registry
+WHERE nickname IS NOT NULL AND nickname <> '' GROUP BY nickname HAVING count(*) >= 2"""
+
+DUPLICATE_SUBMISSIONS_SQL = f"""
+SELECT campaign, note_id, count(*) AS submissions,
+       list_sort(list(DISTINCT nickname) FILTER (WHERE nickname IS NOT NULL)) AS nicknames,
+       list_sort(list(row_id)) AS row_ids
+FROM (SELECT row_id, campaign, {_trim('nickname')} AS nickname, {_note_id_sql('note_url')} AS note_id FROM submissions)
+WHERE note_id IS NOT NULL GROUP BY campaign, note_id HAVING count(*) >= 2"""
+
+SUBMISSION_CHECKS_SQL = f"""
+WITH {_REGISTRY_CTE},
+names AS (SELECT DISTINCT nickname FROM registry WHERE nickname IS NOT NULL),
+s AS (SELECT row_id, note_url, {_trim('nickname')} AS nick, {_trim('like_number')} AS likes_t,
+             submission_time, {_follower_sql('fans', 'f_')} FROM submissions)
+SELECT row_id, problems, len(problems) = 0 AS ok FROM (
+  SELECT row_id, list_filter([
+    CASE WHEN note_url IS NULL OR note_url = '' THEN 'no_url' END,
+    CASE WHEN note_url <> '' AND {_trim('note_url')} = '' THEN 'blank_url' END,
+    CASE WHEN nick IS NULL OR nick = '' THEN 'no_nickname' END,
+    CASE WHEN f_wan IS NULL THEN 'fans_unrecognised' END,
+    CASE WHEN likes_t <> '' AND NOT regexp_full_match(replace(likes_t, ',', ''), '-?[0-9]+') THEN 'likes_unreadable' END,
+    CASE WHEN ({_time_sql('submission_time')}) IS NULL THEN 'bad_time' END,
+    CASE WHEN nick IS NULL OR nick NOT IN (SELECT nickname FROM names) THEN 'no_account' END
+  ], lambda x: x IS NOT NULL) AS problems FROM s)"""

@@ -107,3 +107,34 @@ def kpi_text(progress: DataFrame) -> DataFrame:
             F.when(F.col("met"), F.lit("met")).otherwise(F.lit("not met")),
         ).alias("text"),
     )
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) -------------------------------
+
+_LEDGER_ROWS_SQL = f"""
+SELECT date, name, '{ENGAGEMENT}' AS type, CAST(likes AS DOUBLE) AS value FROM cost_sheet WHERE likes IS NOT NULL
+UNION ALL
+SELECT date, name, CASE WHEN total_cost IS NOT NULL THEN '{CREATOR_FEE}' ELSE '{PROMOTION_FEE}' END, cost
+FROM cost_sheet WHERE cost IS NOT NULL"""
+
+COST_LEDGER_REPORT_SQL = f"""
+SELECT date, name, type, value,
+       rank() OVER (ORDER BY date ASC NULLS LAST, name COLLATE "c" ASC NULLS LAST, type COLLATE "c" ASC NULLS LAST) AS sort_rank
+FROM ({_LEDGER_ROWS_SQL})"""
+
+LEDGER_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, name, type, count(*) AS rows, sum(value) AS total
+FROM ({_LEDGER_ROWS_SQL}) GROUP BY ALL"""
+
+LIKE_BUCKETS_SQL = """
+SELECT campaign, count(*) FILTER (WHERE likes >= 10000) AS wan_zan,
+       count(*) FILTER (WHERE likes >= 1000 AND likes < 10000) AS qian_zan,
+       count(*) FILTER (WHERE likes >= 100 AND likes < 1000) AS bai_zan, count(*) AS total
+FROM posts GROUP BY campaign"""
+
+KPI_PROGRESS_REPORT_SQL = f"""
+SELECT campaign, metric, target, actual, actual >= target AS met FROM (
+  SELECT campaign, 'wan_zan' AS metric, 8 AS target, wan_zan AS actual FROM ({LIKE_BUCKETS_SQL})
+  UNION ALL SELECT campaign, 'qian_zan', 20, qian_zan FROM ({LIKE_BUCKETS_SQL})
+  UNION ALL SELECT campaign, 'bai_zan', 80, bai_zan FROM ({LIKE_BUCKETS_SQL})
+  UNION ALL SELECT campaign, 'total', 400, total FROM ({LIKE_BUCKETS_SQL}))"""
