@@ -41,7 +41,7 @@ def with_follower_wan(df: DataFrame, raw: str, out: str) -> DataFrame:
 
     The steps are separate projections so each regular expression runs once per row.
     """
-    t, s, n = f"_{out}_trim", f"_{out}_text", f"_{out}_num"
+    t, s, n, v = f"_{out}_trim", f"_{out}_text", f"_{out}_num", f"_{out}_value"
     staged = df.withColumn(t, utrim(F.col(raw)))
     spaceless = F.regexp_replace(F.col(t), " ", "")
     decimal_comma = spaceless.rlike(f"^{_DIGIT}+,{_DIGIT}+{_UNIT}?$")
@@ -51,10 +51,11 @@ def with_follower_wan(df: DataFrame, raw: str, out: str) -> DataFrame:
         .when(decimal_comma, F.regexp_replace(spaceless, ",", "."))
         .otherwise(F.regexp_replace(spaceless, ",", "")),
     ).withColumn(n, F.regexp_extract(F.col(s), f"({_DIGIT}+(?:\\.{_DIGIT}+)?)", 1))
-    text, number, trimmed = F.col(s), F.col(n), F.col(t)
+    ascii_number = F.when(F.col(n).rlike(r"^[0-9.]*$"), F.col(n)).otherwise(ascii_digits(F.col(n)))
+    staged = staged.withColumn(v, ascii_number.try_cast("double"))
+    text, number, trimmed, value = F.col(s), F.col(n), F.col(t), F.col(v)
     has_unit = text.rlike(_UNIT)
     long_digits = (~has_unit) & trimmed.rlike(f"{_DIGIT}{{9,}}")
-    value = ascii_digits(number).try_cast("double")
     already_wan = has_unit | F.contains(text, F.lit("."))
     small = (~already_wan) & (value < 100)
     wan = F.when(already_wan | small, value).otherwise(value / 10000.0)
@@ -75,7 +76,7 @@ def with_follower_wan(df: DataFrame, raw: str, out: str) -> DataFrame:
         F.when(terminal.isNull(), F.round(wan, 4)).alias("wan"),
         F.when(terminal.isNotNull(), F.array(terminal)).otherwise(soft).alias("issues"),
     )
-    return staged.withColumn(out, result).drop(t, s, n)
+    return staged.withColumn(out, result).drop(t, s, n, v)
 
 
 def issue_text(issues: Column, raw: Column) -> Column:
