@@ -181,3 +181,100 @@ def page_records(responses: DataFrame, endpoint: str) -> DataFrame:
         "request_id", "page_num", "fetched_at",
         F.posexplode(_records(F.col("endpoint"), F.col("env"))).alias("pos", "record"),
     )
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) -------------------------------
+
+INT_JSON = "('UBIGINT', 'BIGINT')"
+NUMBER_JSON = "('UBIGINT', 'BIGINT', 'DOUBLE', 'UHUGEINT', 'HUGEINT')"
+
+
+def _is_true(doc: str, path: str) -> str:
+    return f"(json_type({doc}, '{path}') = 'BOOLEAN' AND CAST(json_extract({doc}, '{path}') AS BOOLEAN))"
+
+
+def _is_zero(doc: str, path: str) -> str:
+    return f"(json_type({doc}, '{path}') IN {INT_JSON} AND CAST(json_extract({doc}, '{path}') AS HUGEINT) = 0)"
+
+
+CHECKED_CTE = f"""
+attempts AS (SELECT DISTINCT ON (request_id, page_num, attempt) * FROM responses),
+checked AS (
+  SELECT *, CASE
+    WHEN http_status <> 200 THEN CAST(http_status AS VARCHAR)
+    WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
+    WHEN NOT coalesce(CASE endpoint
+        WHEN 'search' THEN {_is_true('body', '$.success')}
+        WHEN 'tasks' THEN {_is_zero('body', '$.code')}
+        WHEN 'heat' THEN {_is_zero('body', '$.code')} AND {_is_true('body', '$.success')}
+        WHEN 'lookup' THEN json_type(body, '$.data') = 'OBJECT'
+        ELSE false END, false) THEN 'bad_envelope' END AS reason
+  FROM attempts
+)"""
+
+PAGE_VALIDATION_SQL = f"""
+WITH {CHECKED_CTE}
+SELECT request_id, page_num, attempt, endpoint, reason IS NULL AS valid, reason,
+       coalesce(attempt = min(CASE WHEN reason IS NULL THEN attempt END) OVER (PARTITION BY request_id, page_num), false) AS chosen
+FROM checked"""
+
+_RECORDS_PATH = "CASE WHEN endpoint = 'search' THEN '$.data.kols' ELSE '$.data.list' END"
+
+KEPT_PAGES_CTE = f"""{CHECKED_CTE},
+chosen AS (
+  SELECT * FROM checked WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id, page_num ORDER BY attempt) = 1
+),
+pages AS (
+  SELECT *,
+    CASE WHEN endpoint = 'lookup' THEN 1
+         WHEN json_type(body, {_RECORDS_PATH}) = 'ARRAY' THEN json_array_length(body, {_RECORDS_PATH}) ELSE 0 END AS n,
+    CASE WHEN json_type(body, '$.data.total') IN {INT_JSON} THEN CAST(json_extract(body, '$.data.total') AS BIGINT) END AS total,
+    CASE WHEN json_type(body, '$.data.totalPage') IN {INT_JSON} THEN CAST(json_extract(body, '$.data.totalPage') AS BIGINT) END AS total_page
+  FROM chosen
+),
+firsts AS (
+  SELECT request_id, CAST(CASE endpoint
+      WHEN 'search' THEN greatest(ceil(total / (CASE WHEN page_size = 0 THEN 20 ELSE page_size END)), 1)
+      WHEN 'tasks' THEN CASE WHEN coalesce(total_page, 0) = 0 THEN 1 ELSE total_page END
+      WHEN 'heat' THEN coalesce(total_page, 0)
+      WHEN 'lookup' THEN 1 END AS INT) AS expected
+  FROM pages WHERE page_num = 1
+),
+stops AS (
+  SELECT p.request_id, min(p.page_num) AS stop FROM pages p JOIN firsts f USING (request_id)
+  WHERE p.endpoint = 'heat' AND p.page_num >= 2 AND p.page_num <= f.expected AND p.n = 0 GROUP BY p.request_id
+),
+limits AS (
+  SELECT f.request_id, f.expected, coalesce(least(s.stop, f.expected), f.expected) AS last_page
+  FROM firsts f LEFT JOIN stops s USING (request_id)
+),
+kept AS (
+  SELECT p.* FROM pages p JOIN limits l USING (request_id)
+  WHERE p.page_num = 1 OR (p.page_num >= 2 AND p.page_num <= l.last_page)
+)"""
+
+PAGE_COVERAGE_SQL = f"""
+WITH {KEPT_PAGES_CTE},
+gathered AS (SELECT request_id, list_sort(list(page_num)) AS kept_pages, sum(n) AS records FROM kept GROUP BY request_id),
+requests AS (SELECT DISTINCT ON (request_id) request_id, endpoint FROM responses)
+SELECT r.request_id, r.endpoint, l.expected AS expected_pages,
+       coalesce(g.kept_pages, []) AS kept_pages,
+       CASE WHEN l.expected IS NULL THEN []
+            ELSE list_filter(range(2, l.last_page + 1), lambda x: NOT list_contains(coalesce(g.kept_pages, []), x)) END AS missing_pages,
+       CAST(coalesce(g.records, 0) AS BIGINT) AS records,
+       l.expected IS NOT NULL AND len(missing_pages) = 0 AS complete
+FROM requests r LEFT JOIN limits l USING (request_id) LEFT JOIN gathered g USING (request_id)"""
+
+
+def records_sql(endpoint: str) -> str:
+    """DuckDB statement: one row per record of the kept pages of ``endpoint``."""
+    path = "$.data.kols" if endpoint == "search" else "$.data.list"
+    return f"""
+WITH {KEPT_PAGES_CTE},
+lists AS (
+  SELECT request_id, page_num, fetched_at,
+         CASE WHEN json_type(body, '{path}') = 'ARRAY' THEN json_extract(body, '{path}[*]') END AS l
+  FROM kept WHERE endpoint = '{endpoint}'
+)
+SELECT request_id, page_num, fetched_at, unnest(range(len(l))) AS pos, unnest(l) AS record FROM lists"""

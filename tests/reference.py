@@ -53,3 +53,30 @@ def assert_same(spark_df, con, sql: str, places: int = 6) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"e.g. missing {list(missing)[:3]} unexpected {list(extra)[:3]}"
     )
+
+
+def json_values(df_rows, cols, json_cols):
+    """Rows with the named JSON-text columns parsed, for comparing JSON as values."""
+    import json
+
+    idx = [cols.index(c) for c in json_cols]
+    out = []
+    for r in df_rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True, ensure_ascii=False)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same_json(spark_df, con, sql: str, json_cols: list[str], places: int = 6) -> None:
+    cols = spark_df.columns
+    got = rows(json_values([tuple(r) for r in spark_df.select(*cols).collect()], cols, json_cols), places)
+    ref = con.sql(sql).select(*[f'"{c}"' for c in cols]).fetchall()
+    want = rows(json_values(ref, cols, json_cols), places)
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
+        f"e.g. missing {list(missing)[:2]} unexpected {list(extra)[:2]}"
+    )
