@@ -1,11 +1,13 @@
 """Row numbers within groups that stay balanced when one group holds a large share of rows.
 
 A plain ``row_number().over(Window.partitionBy(keys))`` sends every row of a group to one
-task. Campaign forms have a nickname holding a tenth of all rows or more, so here the rows
-are range-partitioned on the full sort key instead: a big group spreads over many tasks.
-Each row's rank is then its position inside its task plus the number of rows of its group
-that landed in earlier tasks. Both parts come from small aggregates (one row per task and
-group), so no task ever holds a whole group.
+task. Campaign forms have a nickname holding a tenth of all rows or more, so group sizes are
+counted first (an aggregate with a map-side partial step). Groups up to ``HOT_GROUP_ROWS``
+rows — what one task sorts comfortably — are numbered by the plain window. Larger groups are
+range-partitioned on the full sort key instead, so each spreads over many tasks; a row's
+number is then its position inside its task plus the rows of its group in earlier tasks.
+Both parts come from small aggregates (one row per task and group), so no task ever holds a
+whole large group.
 
 The placed rows are checkpointed to the shared checkpoint folder before the small tables
 are derived from them. Two separately planned copies of one range repartition may sample
@@ -41,18 +43,62 @@ def _place(df: DataFrame, sort_key: list[Column], n: int) -> DataFrame:
     return placed.checkpoint(eager=True)
 
 
+# Rows one task may sort for a single group; larger groups take the range-partitioned path.
+HOT_GROUP_ROWS = 2_000_000
+# Largest table of hot group keys broadcast to every task.
+MAX_BROADCAST_KEYS = 100_000
+
+
+def _null_safe(left: list[str], right: list[str]) -> Column:
+    cond = None
+    for a, b in zip(left, right):
+        c = F.col(a).eqNullSafe(F.col(b))
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def group_row_number(
     df: DataFrame,
     keys: list[str],
-    order: list[Column],
+    order: list[tuple[str, bool]],
     name: str = "row_number",
+    id_col: str | None = None,
     partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based row number within ``keys`` under ``order``.
 
-    ``order`` must make the order total (end it with a unique column) so the numbering is
-    deterministic and a retried task reproduces it exactly. Null keys form one group.
+    ``order`` lists ``(column, ascending)`` pairs and must make the order total (end it with a
+    unique column) so the numbering is deterministic and a retried task reproduces it
+    exactly. Null keys form one group. With ``id_col`` (a unique column), large groups are
+    numbered on a narrow projection and joined back on it.
     """
+    sort = [F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last() for c, up in order]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select(*[F.col(k).alias(f"_hot{i}") for i, k in enumerate(keys)])
+    window = Window.partitionBy(*keys).orderBy(*sort)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(window).cast("int"))
+    hot = hot.checkpoint(eager=True)
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    cond = _null_safe(keys, [f"_hot{i}" for i in range(len(keys))])
+    cold = df.join(hot, cond, "left_anti").withColumn(name, F.row_number().over(window).cast("int"))
+    large = df.join(hot, cond, "left_semi")
+    if id_col is None:
+        return cold.unionByName(_range_row_number(large, keys, sort, name, partitions))
+    narrow_cols = list(dict.fromkeys([*keys, id_col, *[c for c, _ in order]]))
+    ranks = _range_row_number(large.select(*narrow_cols), keys, sort, name, partitions).select(
+        F.col(id_col).alias("_rid"), name
+    )
+    numbered = large.join(ranks, F.col(id_col) == F.col("_rid"), "inner").drop("_rid")
+    return cold.unionByName(numbered)
+
+
+def _range_row_number(
+    df: DataFrame, keys: list[str], order: list[Column], name: str, partitions: int | None
+) -> DataFrame:
+    """Row numbers for large groups: range placement plus per-task offsets."""
     n = partitions or _partitions(df)
     sort_key = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     placed = _place(df, sort_key, n)
@@ -84,14 +130,19 @@ def sort_rank(
     keys: list[str],
     name: str = "sort_rank",
     partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: SQL ``rank()`` over the whole table in ``order``, computed without one task.
 
     ``keys`` are the columns ``order`` sorts on; rows equal in them tie and share the position
-    of the first of them. Rows are range-partitioned on ``order``; the position of each
+    of the first of them. A table of at most ``hot_rows`` rows is ranked by one ordered
+    window. Larger ones are range-partitioned on ``order``; the position of each
     task's first row comes from a table of one count per task, and the first position of each
     key from one row per (task, key). Those small tables join back on (task, key).
     """
+    if df.limit(hot_rows + 1).count() <= hot_rows:
+        # Small enough for one task: a single ordered window.
+        return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or _partitions(df)
     placed = _place(df, list(order), n)
     per_task = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))

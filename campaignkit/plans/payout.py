@@ -87,11 +87,7 @@ def kept_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def ranked_posts(kept: DataFrame) -> DataFrame:
-    """Cleaned counts and the rank of each post within (campaign, nickname) by likes.
-
-    The numbering runs on a narrow key projection and joins back on the unique ``row_id``,
-    so only four columns go through the range exchange.
-    """
+    """Cleaned counts and the rank of each post within (campaign, nickname) by likes."""
     cleaned = with_follower_wan(kept, "fans", "_fans").select(
         *[c for c in SUBMISSION_COLUMNS if c not in ("fans", "like_number", "collect", "comment")],
         F.col("_fans.wan").alias("fans"),
@@ -99,13 +95,9 @@ def ranked_posts(kept: DataFrame) -> DataFrame:
         clean_count("collect").alias("collect"),
         clean_count("comment").alias("comment"),
     )
-    ranks = group_row_number(
-        cleaned.select("row_id", "campaign", "nickname", "like_number"),
-        ["campaign", "nickname"],
-        [F.col("like_number").desc(), F.col("row_id").asc()],
-        "row_number",
-    ).select("row_id", "row_number")
-    return cleaned.join(ranks, "row_id", "inner")
+    return group_row_number(
+        cleaned, ["campaign", "nickname"], [("like_number", False), ("row_id", True)], "row_number", id_col="row_id"
+    )
 
 
 def price_posts(
@@ -202,7 +194,7 @@ def rank_posts(spark: SparkSession, root: str) -> DataFrame:
         clean_count("like_number").alias("likes"),
     )
     return group_row_number(
-        posts, ["campaign", "nickname"], [F.col("likes").desc(), F.col("row_id").asc()], "post_rank"
+        posts, ["campaign", "nickname"], [("likes", False), ("row_id", True)], "post_rank", id_col="row_id"
     )
 
 

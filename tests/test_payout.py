@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from campaignkit.operators.ranking import group_row_number
@@ -92,6 +94,25 @@ def test_group_row_number_matches_window_and_partitioning(spark):
         "rn", F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc(), "id"))
     )
     want = {r.id: r.rn for r in want.collect()}
+    order = [("v", False), ("id", True)]
+    # Default budget: every group is numbered by the plain window.
+    assert {r.id: r.rn for r in group_row_number(df, ["k"], order, "rn").collect()} == want
+    # A tiny budget sends the hot key (and the null group) through the range path.
     for parts in (1, 3, 16):
-        got = group_row_number(df, ["k"], [F.col("v").desc(), F.col("id").asc()], "rn", partitions=parts)
-        assert {r.id: r.rn for r in got.collect()} == want
+        for id_col in (None, "id"):
+            got = group_row_number(df, ["k"], order, "rn", id_col=id_col, partitions=parts, hot_rows=200)
+            assert {r.id: r.rn for r in got.collect()} == want
+
+
+def test_sort_rank_both_paths(spark):
+    from pyspark.sql import Window
+
+    from campaignkit.operators.ranking import sort_rank
+
+    rows = [(i % 7, None if i % 11 == 0 else f"n{i % 5}") for i in range(500)]
+    df = spark.createDataFrame(rows, "d int, n string")
+    order = [F.col("d").asc_nulls_last(), F.col("n").asc_nulls_last()]
+    want = Counter((r.d, r.n, r.rk) for r in df.withColumn("rk", F.rank().over(Window.orderBy(*order))).collect())
+    for budget in (10_000, 50):
+        got = Counter((r.d, r.n, r.rk) for r in sort_rank(df, order, ["d", "n"], "rk", partitions=4, hot_rows=budget).collect())
+        assert got == want
