@@ -43,6 +43,7 @@ class _PageFacts(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.meta: dict[str, str | None] = {}
         self.author_href: str | None = None
+        self.author_seen = False
         self.in_body = False
         self.body_scripts = 0
         self.capture_script = False
@@ -71,7 +72,8 @@ class _PageFacts(HTMLParser):
                 self.capture_script = True
                 self.script_text = []
         elif tag == "a":
-            if self.author_href is None and "name" in self._classes(attrs) and "href" in attrs:
+            if not self.author_seen and "name" in self._classes(attrs):
+                self.author_seen = True
                 self.author_href = attrs.get("href")
             if self.sections and attrs.get("href") is not None and self.sections[-1]["href"] is None:
                 self.sections[-1]["href"] = attrs["href"]
