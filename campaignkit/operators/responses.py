@@ -81,14 +81,22 @@ def validate_attempts(responses: DataFrame) -> DataFrame:
 
 
 def chosen_pages(responses: DataFrame) -> DataFrame:
-    """The chosen attempt of every page, with its parsed envelope as ``env``."""
-    chosen = validate_attempts(responses).where("chosen").select("request_id", "page_num", "attempt")
-    pages = responses.dropDuplicates(["request_id", "page_num", "attempt"]).join(
-        chosen, ["request_id", "page_num", "attempt"], "inner"
+    """The chosen attempt of every page, with its parsed envelope as ``env``.
+
+    One aggregate per (request_id, page_num): the valid attempt with the smallest number.
+    Attempts are judged row by row first, so no join back to the attempts is needed.
+    """
+    cols = ["endpoint", "request_params", "page_size", "attempt", "fetched_at", "body"]
+    checked = validate_row(responses.select("request_id", "page_num", "http_status", *cols))
+    best = (
+        checked.where(F.col("reason").isNull())
+        .groupBy("request_id", "page_num")
+        .agg(F.min_by(F.struct(*cols), F.col("attempt")).alias("_c"))
     )
-    return pages.select(
-        "request_id", "endpoint", "request_params", "page_num", "page_size", "attempt",
-        "fetched_at", "body", _envelope(F.col("body")).alias("env"),
+    return best.select(
+        "request_id", F.col("_c.endpoint").alias("endpoint"), F.col("_c.request_params").alias("request_params"),
+        "page_num", *[F.col(f"_c.{c}").alias(c) for c in ("page_size", "attempt", "fetched_at", "body")],
+        _envelope(F.col("_c.body")).alias("env"),
     )
 
 

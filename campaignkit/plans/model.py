@@ -1,6 +1,7 @@
 """Estimated median note clicks for creators whose responses lack them.
 
-A linear model on the log scale, fitted with Spark ML on the creators that do report clicks:
+A linear model on the log scale, fitted with Spark ML on the creators that do report clicks
+(solved from the normal equations: one distributed pass builds the small Gram matrix):
 log followers, log prices (with flags for missing prices) and the trade type, one-hot
 encoded. The fitted pipeline then scores every known creator.
 """
@@ -39,7 +40,7 @@ def click_pipeline() -> Pipeline:
         StringIndexer(inputCol="trade_type", outputCol="trade_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["trade_index"], outputCols=["trade_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURES + ["trade_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, solver="normal"),
     ])
 
 
