@@ -162,3 +162,50 @@ def sort_rank(
     ]
     joined = placed.join(pieces, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns], F.col("_rank").cast("bigint").alias(name))
+
+
+def running_max_before(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    value: str,
+    name: str,
+    partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name``: the largest ``value`` among earlier rows of the same group (by ``order``).
+
+    ``order`` must be unique within a group. Groups up to ``hot_rows`` rows use a plain
+    window; larger groups are range-partitioned on (keys, order), take the running maximum
+    inside each task, and add the maximum of the group's rows in earlier tasks (one row per
+    task and group, so that window is bounded by the partition count).
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.where(F.col("_rows") > hot_rows).select(*[F.col(k).alias(f"_hot{i}") for i, k in enumerate(keys)])
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.max(value).over(earlier))
+    hot = hot.checkpoint(eager=True)
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+    cond = _null_safe(keys, [f"_hot{i}" for i in range(len(keys))])
+    cold = df.join(hot, cond, "left_anti").withColumn(name, F.max(value).over(earlier))
+    large = df.join(hot, cond, "left_semi")
+    n = partitions or _partitions(df)
+    placed = _place(large, [*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc()], n)
+    pieces = placed.groupBy("_task", *keys).agg(F.max(value).alias("_piece_max"))
+    before_task = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
+        F.col("_task").alias("_ptask"),
+        *[F.col(k).alias(f"_pkey{i}") for i, k in enumerate(keys)],
+        F.max("_piece_max").over(before_task).alias("_carry"),
+    )
+    within = Window.partitionBy("_task", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("_local", F.max(value).over(within))
+    joined = local.join(
+        pieces,
+        [F.col("_task") == F.col("_ptask")] + [F.col(k).eqNullSafe(F.col(f"_pkey{i}")) for i, k in enumerate(keys)],
+        "inner",
+    )
+    result = F.greatest(F.col("_local"), F.col("_carry"))
+    return cold.unionByName(joined.select(*[F.col(c) for c in df.columns], result.alias(name)))

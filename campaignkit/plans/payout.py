@@ -515,3 +515,24 @@ SELECT row_id, problems, len(problems) = 0 AS ok FROM (
     CASE WHEN ({_time_sql('submission_time')}) IS NULL THEN 'bad_time' END,
     CASE WHEN nick IS NULL OR nick NOT IN (SELECT nickname FROM names) THEN 'no_account' END
   ], lambda x: x IS NOT NULL) AS problems FROM s)"""
+
+
+def late_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Form rows whose submission day is earlier than the latest day of an earlier row.
+
+    Sheets are filled in order, so a day that goes backwards marks a row typed in late or
+    copied from elsewhere; reviewers check those before paying. Days are compared because
+    some entries carry a date only. Rows whose time does not parse are left out. The running maximum per campaign in sheet order comes from
+    ``running_max_before``, which keeps a very large campaign spread over many tasks.
+    """
+    from campaignkit.functions.times import parse_form_time
+    from campaignkit.operators.ranking import running_max_before
+
+    sub = read_table(spark, root, "submissions").select("row_id", "campaign", "nickname", "submission_time")
+    timed = sub.select(
+        "row_id", "campaign", "nickname", F.to_date(parse_form_time("submission_time")).alias("submitted")
+    ).where(F.col("submitted").isNotNull())
+    marked = running_max_before(timed, ["campaign"], "row_id", "submitted", "latest_before")
+    return marked.where(F.col("submitted") < F.col("latest_before")).select(
+        "row_id", "campaign", utrim("nickname").alias("nickname"), "submitted", "latest_before"
+    )

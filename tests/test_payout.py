@@ -116,3 +116,17 @@ def test_sort_rank_both_paths(spark):
     for budget in (10_000, 50):
         got = Counter((r.d, r.n, r.rk) for r in sort_rank(df, order, ["d", "n"], "rk", partitions=4, hot_rows=budget).collect())
         assert got == want
+
+
+def test_running_max_before_both_paths(spark):
+    from pyspark.sql import Window
+
+    from campaignkit.operators.ranking import running_max_before
+
+    rows = [(i, "hot" if i % 4 else f"c{i % 3}", (i * 7919) % 101) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k string, v long")
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r.id: r.m for r in df.withColumn("m", F.max("v").over(w)).collect()}
+    for budget in (1_000_000, 100):
+        got = running_max_before(df, ["k"], "id", "v", "m", partitions=5, hot_rows=budget)
+        assert {r.id: r.m for r in got.collect()} == want
