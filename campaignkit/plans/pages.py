@@ -18,6 +18,7 @@ from campaignkit.functions.followers import with_follower_wan
 from campaignkit.functions.text import clean_count, contains_any, explore_note_id, page_key, profile_user_id, url_tail, utrim
 from campaignkit.operators.html import parse_pages
 from campaignkit.plans.links import scan_links
+from campaignkit.session import checkpoint_root
 from campaignkit.sources.tables import read_table
 
 # Titles the note report shows for pages without usable content.
@@ -66,14 +67,23 @@ def repair_state(script: Column) -> Column:
     return F.when(F.try_parse_json(fixed).isNotNull(), fixed)
 
 
-def page_table(snapshots: DataFrame) -> DataFrame:
-    """Every distinct snapshot with its page key, its facts (ok pages only) and its repaired state."""
+def page_table(snapshots: DataFrame, materialize: bool = False) -> DataFrame:
+    """Every distinct snapshot with its page key, its facts (ok pages only) and its repaired state.
+
+    Jobs that read the table in several branches pass ``materialize``: the parse then runs
+    once and its result is checkpointed to the shared checkpoint folder, instead of every
+    branch parsing every page again.
+    """
     snaps = distinct_snapshots(snapshots)
     parseable = (F.col("fetch_status") == "ok") & F.col("html").isNotNull()
     parsed = parse_pages(
         snaps.withColumn("html", F.when(parseable, F.col("html"))), ["url", "fetched_at", "fetch_status"]
     )
-    return parsed.withColumn("page_key", page_key("url")).withColumn("state", repair_state(F.col("state_script")))
+    table = parsed.withColumn("page_key", page_key("url")).withColumn("state", repair_state(F.col("state_script")))
+    if materialize:
+        checkpoint_root(snapshots.sparkSession)
+        table = table.drop("state_script").checkpoint(eager=True)
+    return table
 
 
 def ok_pages(pages: DataFrame) -> DataFrame:
@@ -303,13 +313,13 @@ def note_metrics(links: DataFrame, pages: DataFrame, with_authors: bool) -> Data
 
 def note_metrics_report(spark: SparkSession, root: str) -> DataFrame:
     """One metrics row per note link in the uploaded lists, authors switched off."""
-    pages = page_table(read_table(spark, root, "snapshots"))
+    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
     return note_metrics(scan_links(read_table(spark, root, "link_lines")), pages, with_authors=False)
 
 
 def note_metrics_with_authors(spark: SparkSession, root: str) -> DataFrame:
     """The note metrics report with each note's author from the author's stored profile page."""
-    pages = page_table(read_table(spark, root, "snapshots"))
+    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
     return note_metrics(scan_links(read_table(spark, root, "link_lines")), pages, with_authors=True)
 
 
@@ -366,7 +376,7 @@ def feed_walk(
 
 
 def _walk(spark: SparkSession, root: str, start: dt.datetime):
-    pages = page_table(read_table(spark, root, "snapshots"))
+    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
     links = scan_links(read_table(spark, root, "link_lines"))
     walked, prof_lines = feed_walk(links, pages, start)
     return pages, walked, prof_lines
