@@ -104,87 +104,105 @@ def _records(endpoint: Column, env: Column) -> Column:
     return F.when(endpoint == "search", env["data"]["kols"]).otherwise(env["data"]["list"])
 
 
-def _expected_pages(endpoint: Column, env: Column, page_size: Column) -> Column:
-    size = F.when(page_size == 0, F.lit(DEFAULT_PAGE_SIZE)).otherwise(page_size)
-    total_page = env["data"]["totalPage"]
-    return (
-        F.when(endpoint == "search", F.greatest(F.ceil(env["data"]["total"] / size), F.lit(1)))
-        .when(endpoint == "tasks", F.when(F.coalesce(total_page, F.lit(0)) == 0, F.lit(1)).otherwise(total_page))
-        .when(endpoint == "heat", F.coalesce(total_page, F.lit(0)))
-        .when(endpoint == "lookup", F.lit(1))
-        .cast("int")
-    )
-
-
-def kept_pages(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pages that count under the page rules, and the per-request page limits.
+def request_pages(responses: DataFrame) -> DataFrame:
+    """One row per request: its endpoint and the summary of each page's chosen attempt.
 
-    Returns ``(pages, limits)``: ``pages`` has one row per kept page with its envelope and
-    record count; ``limits`` one row per request with a chosen page 1: ``expected_pages`` and
-    ``last_page`` (the heat stop, or ``expected_pages``).
+    Every attempt is judged once and reduced to a few numbers (records on the page, the
+    totals page 1 reports); bodies do not travel further. ``pages`` holds one struct per
+    page that has a valid attempt, bounded by the request's page count.
     """
-    pages = chosen_pages(responses).withColumn(
-        "n_records",
-        F.when(F.col("endpoint") == "lookup", F.lit(1)).otherwise(
-            F.coalesce(F.size(_records(F.col("endpoint"), F.col("env"))), F.lit(0))
-        ).cast("bigint"),
+    attempts = responses.select(
+        "request_id", "page_num", "attempt", "endpoint", "http_status", "page_size", "body"
     )
-    first = pages.where(F.col("page_num") == 1).select(
-        "request_id", _expected_pages(F.col("endpoint"), F.col("env"), F.col("page_size")).alias("expected_pages")
+    checked = validate_row(attempts)
+    env = _envelope(F.col("body"))
+    summary = F.struct(
+        F.col("page_num").cast("int").alias("page_num"),
+        F.col("attempt").cast("int").alias("attempt"),
+        F.col("page_size").cast("int").alias("page_size"),
+        F.when(F.col("endpoint") == "lookup", F.lit(1))
+        .otherwise(F.coalesce(F.size(_records(F.col("endpoint"), env)), F.lit(0)))
+        .cast("bigint").alias("n_records"),
+        env["data"]["total"].alias("total"),
+        env["data"]["totalPage"].alias("total_page"),
     )
-    later = pages.where(F.col("page_num") >= 2).join(first, "request_id", "inner")
-    stops = (
-        later.where(
-            (F.col("endpoint") == "heat")
-            & (F.col("page_num") <= F.col("expected_pages"))
-            & (F.col("n_records") == 0)
-        )
-        .groupBy("request_id")
-        .agg(F.min("page_num").alias("_stop"))
+    per_page = checked.groupBy("request_id", "page_num").agg(
+        F.first("endpoint").alias("endpoint"),
+        F.min_by(summary, F.when(F.col("reason").isNull(), F.col("attempt"))).alias("chosen"),
     )
-    limits = first.join(stops, "request_id", "left").select(
-        "request_id",
-        "expected_pages",
-        F.coalesce(F.least(F.col("_stop"), F.col("expected_pages")), F.col("expected_pages")).alias("last_page"),
+    return per_page.groupBy("request_id").agg(
+        F.first("endpoint").alias("endpoint"),
+        F.collect_list(F.col("chosen")).alias("pages"),
     )
-    kept = (
-        pages.join(limits, "request_id", "inner")
-        .where((F.col("page_num") == 1) | ((F.col("page_num") >= 2) & (F.col("page_num") <= F.col("last_page"))))
-        .drop("expected_pages", "last_page")
+
+
+def page_limits(requests: DataFrame) -> DataFrame:
+    """Add ``expected_pages``, ``last_page`` and the sorted ``kept`` page summaries per request."""
+    pages = F.col("pages")
+    endpoint = F.col("endpoint")
+    first = F.try_element_at(F.filter(pages, lambda x: x["page_num"] == 1), F.lit(1))
+    size = F.when(first["page_size"] == 0, F.lit(DEFAULT_PAGE_SIZE)).otherwise(first["page_size"])
+    total_page = first["total_page"]
+    expected = F.when(first.isNull(), F.lit(None)).otherwise(
+        F.when(endpoint == "search", F.greatest(F.ceil(first["total"] / size), F.lit(1)))
+        .when(endpoint == "tasks", F.when(F.coalesce(total_page, F.lit(0)) == 0, F.lit(1)).otherwise(total_page))
+        .when(endpoint == "heat", F.coalesce(total_page, F.lit(0)))
+        .when(endpoint == "lookup", F.lit(1))
+    ).cast("int")
+    with_expected = requests.withColumn("expected_pages", expected)
+    e = F.col("expected_pages")
+    empty_after_first = F.filter(
+        pages, lambda x: (endpoint == "heat") & (x["page_num"] >= 2) & (x["page_num"] <= e) & (x["n_records"] == 0)
     )
-    return kept, limits
+    stop = F.array_min(F.transform(empty_after_first, lambda x: x["page_num"]))
+    last = F.coalesce(F.least(stop, e), e)
+    with_last = with_expected.withColumn("last_page", last)
+    lp = F.col("last_page")
+    kept = F.filter(
+        pages, lambda x: e.isNotNull() & ((x["page_num"] == 1) | ((x["page_num"] >= 2) & (x["page_num"] <= lp)))
+    )
+    return with_last.withColumn("kept", F.array_sort(kept))
+
+
+def kept_pages(responses: DataFrame) -> DataFrame:
+    """The kept pages with their bodies: the chosen attempt of each page the rules keep."""
+    limits = page_limits(request_pages(responses))
+    keys = limits.select("request_id", F.explode("kept").alias("k")).select(
+        "request_id", F.col("k.page_num").alias("page_num"), F.col("k.attempt").alias("attempt")
+    )
+    bodies = responses.select(
+        "request_id", "page_num", "attempt", "endpoint", "request_params", "page_size", "fetched_at", "body"
+    ).join(keys, ["request_id", "page_num", "attempt"], "left_semi")
+    # Repeated landings of one attempt are copies; keep one.
+    one = bodies.dropDuplicates(["request_id", "page_num", "attempt"])
+    return one.withColumn("env", _envelope(F.col("body")))
 
 
 def page_coverage(responses: DataFrame) -> DataFrame:
     """Per request: pages the API said exist, pages kept, pages missing, records, completeness."""
-    kept, limits = kept_pages(responses)
-    requests = responses.select("request_id", "endpoint").dropDuplicates(["request_id"])
-    gathered = kept.groupBy("request_id").agg(
-        F.array_sort(F.collect_list("page_num")).alias("kept_pages"),
-        F.sum("n_records").alias("records"),
+    limits = page_limits(request_pages(responses))
+    kept_nums = F.transform(F.col("kept"), lambda x: x["page_num"])
+    span = F.when(F.col("last_page") >= 2, F.sequence(F.lit(2), F.col("last_page"))).otherwise(
+        F.array().cast("array<int>")
     )
-    out = requests.join(limits, "request_id", "left").join(gathered, "request_id", "left")
-    span = F.when(
-        F.col("last_page") >= 2, F.sequence(F.lit(2), F.col("last_page"))
-    ).otherwise(F.array().cast("array<int>"))
-    kept_list = F.coalesce(F.col("kept_pages"), F.array().cast("array<int>"))
     missing = F.when(F.col("expected_pages").isNull(), F.array().cast("array<int>")).otherwise(
-        F.array_except(span, kept_list)
+        F.array_except(span, kept_nums)
     )
-    return out.select(
+    records = F.aggregate(F.col("kept"), F.lit(0).cast("bigint"), lambda acc, x: acc + x["n_records"])
+    return limits.select(
         "request_id",
         "endpoint",
-        F.col("expected_pages").cast("int").alias("expected_pages"),
-        kept_list.alias("kept_pages"),
+        "expected_pages",
+        kept_nums.alias("kept_pages"),
         missing.alias("missing_pages"),
-        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        records.alias("records"),
         (F.col("expected_pages").isNotNull() & (F.size(missing) == 0)).alias("complete"),
     )
 
 
 def page_records(responses: DataFrame, endpoint: str) -> DataFrame:
     """One row per record of the kept pages of one endpoint: request, page, 0-based position, JSON text."""
-    kept, _ = kept_pages(responses.where(F.col("endpoint") == endpoint))
+    kept = kept_pages(responses.where(F.col("endpoint") == endpoint))
     return kept.select(
         "request_id", "page_num", "fetched_at",
         F.posexplode(_records(F.col("endpoint"), F.col("env"))).alias("pos", "record"),
