@@ -203,7 +203,7 @@ def feeds(pages: DataFrame) -> DataFrame:
 
 def profile_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The ordered feed of each stored profile page."""
-    return feeds(page_table(_ok_snapshots(spark, root)))
+    return feeds(page_table(_ok_snapshots(spark, root), materialize=True))
 
 
 def profiles(pages: DataFrame) -> DataFrame:

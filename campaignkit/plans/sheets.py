@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignkit.sources.sheets import read_sheet_records
+from campaignkit.sources.sheets import decoded_records, read_sheet_records
 from campaignkit.sources.tables import read_table
 
 # Submission form: header -> column, in form order (13 headers; metrics appear twice).
@@ -123,7 +123,7 @@ def classified(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def sheet_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded file with its format, encoding, kind, data rows and missing headers."""
-    files, _ = classified(read_sheet_records(read_table(spark, root, "sheet_files")))
+    files, _ = classified(decoded_records(read_table(spark, root, "sheet_files")))
     return files.drop("header")
 
 
@@ -164,14 +164,14 @@ def files_with_missing_headers(records: DataFrame, kind: str) -> DataFrame:
 
 def submission_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded submission form as one table under English column names."""
-    return ingest(read_sheet_records(read_table(spark, root, "sheet_files")), "submissions")
+    return ingest(decoded_records(read_table(spark, root, "sheet_files")), "submissions")
 
 
 def account_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded payee registration file as one account table."""
-    return ingest(read_sheet_records(read_table(spark, root, "sheet_files")), "accounts")
+    return ingest(decoded_records(read_table(spark, root, "sheet_files")), "accounts")
 
 
 def roster_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded agency roster as one roster table."""
-    return ingest(read_sheet_records(read_table(spark, root, "sheet_files")), "roster")
+    return ingest(decoded_records(read_table(spark, root, "sheet_files")), "roster")

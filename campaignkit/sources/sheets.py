@@ -190,3 +190,11 @@ def read_sheet_records(sheet_files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
     return sheet_files.select("path", "content").mapInArrow(run, RECORD_SCHEMA)
+
+
+def decoded_records(sheet_files: DataFrame) -> DataFrame:
+    """``read_sheet_records`` decoded once and checkpointed, for jobs that read it in several branches."""
+    from campaignkit.session import checkpoint_root
+
+    checkpoint_root(sheet_files.sparkSession)
+    return read_sheet_records(sheet_files).checkpoint(eager=True)
