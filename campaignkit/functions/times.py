@@ -48,3 +48,11 @@ def form_time_sql(col: str) -> str:
     norm = f"replace(replace({t}, '/', '-'), 'T', ' ')"
     fmts = "['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']"
     return f"CASE WHEN {ok} THEN try_strptime({norm}, {fmts}) END"
+
+
+def date_to_millis(col: Column | str, tz: str = "UTC") -> Column:
+    """``yyyyMMdd`` text to epoch milliseconds at midnight in ``tz``; null if not a valid date."""
+    c = F.col(col) if isinstance(col, str) else col
+    day = F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    midnight = F.to_utc_timestamp(F.to_timestamp(day), F.lit(tz))
+    return F.when(day.isNotNull(), F.unix_millis(midnight))

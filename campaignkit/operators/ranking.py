@@ -209,3 +209,25 @@ def running_max_before(
     )
     result = F.greatest(F.col("_local"), F.col("_carry"))
     return cold.unionByName(joined.select(*[F.col(c) for c in df.columns], result.alias(name)))
+
+
+def with_source_order(
+    df: DataFrame,
+    order: list[tuple[str, bool]],
+    name: str = "source_order",
+    start: int = 1,
+    partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add a dense input position (``start``, ``start + 1``, …) following ``order``.
+
+    ``order`` (for example file path and row number) must be unique. Up to ``hot_rows`` rows
+    are numbered by one ordered window; beyond that the rows are range-partitioned and each
+    task adds the row count of the tasks before it, so no task holds the whole table.
+    """
+    sort = [F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last() for c, up in order]
+    if df.limit(hot_rows + 1).count() <= hot_rows:
+        numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*sort)))
+    else:
+        numbered = _range_row_number(df, [], sort, name, partitions)
+    return numbered.withColumn(name, (F.col(name) + F.lit(start - 1)).cast("bigint"))

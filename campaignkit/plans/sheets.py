@@ -175,3 +175,19 @@ def account_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
 def roster_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every uploaded agency roster as one roster table."""
     return ingest(decoded_records(read_table(spark, root, "sheet_files")), "roster")
+
+
+def conform_columns(df: DataFrame, mapping: list[tuple[str, str]], what: str = "sheet") -> DataFrame:
+    """Select and rename display headers to column names; fail naming every missing header."""
+    missing = [h for h, _ in mapping if h not in df.columns]
+    if missing:
+        raise ValueError(f"{what} is missing headers: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{h}`").alias(c) for h, c in mapping])
+
+
+def resolve_column(df: DataFrame, candidates: list[str], name: str) -> DataFrame | None:
+    """Project the first candidate header that exists, as text under ``name``; None if none does."""
+    for c in candidates:
+        if c in df.columns:
+            return df.select(F.col(f"`{c}`").cast("string").alias(name))
+    return None

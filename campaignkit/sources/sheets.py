@@ -198,3 +198,21 @@ def decoded_records(sheet_files: DataFrame) -> DataFrame:
 
     checkpoint_root(sheet_files.sparkSession)
     return read_sheet_records(sheet_files).checkpoint(eager=True)
+
+
+def read_upload_folder(spark, path: str, pattern: str = "*") -> DataFrame:
+    """Uploaded files under ``path`` (recursively, names matching ``pattern``) as
+    ``path, modified_at, content`` — the same shape as a landed table of uploads, ready for
+    ``read_sheet_records``. Spark's ``binaryFile`` source lists and reads the files in parallel.
+    """
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(path)
+    )
+    return files.select(
+        "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
+    )
