@@ -304,3 +304,10 @@ lists AS (
   FROM kept WHERE endpoint = '{endpoint}'
 )
 SELECT request_id, page_num, fetched_at, unnest(range(len(l))) AS pos, unnest(l) AS record FROM lists"""
+
+
+def refetch_list(responses: DataFrame) -> DataFrame:
+    """Incomplete requests with the pages to fetch again (page 1 when it never arrived valid)."""
+    cov = page_coverage(responses).where(~F.col("complete"))
+    pages = F.when(F.col("expected_pages").isNull(), F.array(F.lit(1))).otherwise(F.col("missing_pages"))
+    return cov.select("request_id", "endpoint", pages.alias("pages_to_fetch"))

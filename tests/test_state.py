@@ -107,3 +107,60 @@ def test_payout_merge_over_two_landings(spark, data_root, scratch):
     got = sorted(tuple(r) for r in read_current(spark, os.path.join(table, "payout")).select(*cols).collect())
     want = sorted(tuple(r) for r in build_payout(subs, accounts, roster).select(*cols).collect())
     assert got == want
+
+
+SNAP = "url string, fetched_at timestamp_ntz, fetch_status string, html string"
+
+
+def test_note_metrics_stream_ignores_older_fetches(spark, scratch):
+    import datetime as dt
+
+    from campaignkit.streaming.jobs import start_note_metrics
+
+    def page(title, likes):
+        # made-up note page for the test
+        return (f'<html><head><meta name="og:title" content="{title}"><meta name="og:xhs:note_like" content="{likes}">'
+                '<meta name="og:xhs:note_collect" content="1"><meta name="og:xhs:note_comment" content="0"></head><body></body></html>')
+
+    url = "https://www.example.com/explore/" + "a" * 24
+    t = dt.datetime(2024, 5, 1)
+    landing, checkpoint, table = (os.path.join(scratch, x) for x in ("landing", "ck", "table"))
+    newer = spark.createDataFrame([(url, t, "ok", page("new", "9")), (url + "?x=1", t - dt.timedelta(days=3), "ok", page("mid", "5"))], SNAP)
+    older = spark.createDataFrame([(url, t - dt.timedelta(days=9), "ok", page("old", "1")), (url, t + dt.timedelta(days=1), "timeout", None)], SNAP)
+    for part in (newer, older):
+        _land(spark, part, landing, "snapshots")
+        stream = spark.readStream.schema(newer.schema).parquet(os.path.join(landing, "snapshots"))
+        start_note_metrics(spark, stream, checkpoint, table)
+    rows = read_current(spark, table).collect()
+    assert [(r.note_id, r.title, r.likes) for r in rows] == [("a" * 24, "new", "9")]
+
+
+def test_response_stream_accepts_late_rows(spark, scratch):
+    from campaignkit.operators.responses import validate_attempts
+    from campaignkit.streaming.jobs import start_response_ingest
+    from tests.test_responses import _responses
+
+    responses = _responses(spark)
+    late, early = responses.where("attempt = 1"), responses.where("attempt > 1")
+    landing, checkpoint, pages, quarantine = (os.path.join(scratch, x) for x in ("landing", "ck", "pages", "q"))
+    for part in (early, late, late):
+        _land(spark, part, landing, "responses")
+        stream = spark.readStream.schema(responses.schema).parquet(os.path.join(landing, "responses"))
+        start_response_ingest(spark, stream, checkpoint, pages, quarantine)
+    got = sorted((r.request_id, r.page_num, r.attempt) for r in read_current(spark, pages).collect())
+    want = sorted((r.request_id, r.page_num, r.attempt) for r in validate_attempts(responses).where("chosen").collect())
+    assert got == want
+    rejected = {(r.request_id, r.page_num, r.attempt) for r in read_current(spark, quarantine).collect()}
+    assert rejected == {(r.request_id, r.page_num, r.attempt) for r in validate_attempts(responses).where("not valid").collect()}
+
+
+def test_creator_upsert_is_idempotent(spark, data_root, scratch):
+    from campaignkit.plans.creators import creator_registry, upsert_creators
+
+    root = f"{data_root}/sf0.01"
+    responses = spark.read.parquet(f"{root}/responses.parquet")
+    table = os.path.join(scratch, "creators")
+    once = sorted(map(tuple, upsert_creators(spark, table, responses).select("userId", "name", "last_seen", "source").collect()))
+    twice = sorted(map(tuple, upsert_creators(spark, table, responses).select("userId", "name", "last_seen", "source").collect()))
+    assert once == twice
+    assert once == sorted(map(tuple, creator_registry(spark, root).select("userId", "name", "last_seen", "source").collect()))
