@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-# Settings the jobs are written for: adaptive execution re-plans joins by their runtime size
-# and splits skewed join partitions; the session clock is UTC so epoch times read the same
-# everywhere.
+# Settings the jobs are written for: adaptive execution re-plans joins by their runtime size,
+# merges small shuffle partitions and splits skewed join partitions; the session clock is UTC
+# so epoch times read the same everywhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +22,17 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Additional settings for a large cluster: shuffle partitions sized so each holds about the
+# advisory size after adaptive merging, larger scan splits, and Arrow batches small enough
+# for pages with long text.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+
 
 def local_session(cores: int | str = "*", partitions: int = 8, app: str = "campaignkit") -> SparkSession:
     """A local session with the recommended settings, for tests and single-machine runs."""
