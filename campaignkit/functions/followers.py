@@ -43,18 +43,20 @@ def with_follower_wan(df: DataFrame, raw: str, out: str) -> DataFrame:
     """
     t, s, n, v = f"_{out}_trim", f"_{out}_text", f"_{out}_num", f"_{out}_value"
     staged = df.withColumn(t, utrim(F.col(raw)))
-    spaceless = F.regexp_replace(F.col(t), " ", "")
+    # Literal replacements and substring tests where no pattern is needed; regular
+    # expressions only for the digit rules.
+    spaceless = F.replace(F.col(t), F.lit(" "), F.lit(""))
     decimal_comma = spaceless.rlike(f"^{_DIGIT}+,{_DIGIT}+{_UNIT}?$")
     staged = staged.withColumn(
         s,
         F.when(spaceless.rlike("[A-VX-Za-vx-z]"), F.lit(None).cast("string"))
-        .when(decimal_comma, F.regexp_replace(spaceless, ",", "."))
-        .otherwise(F.regexp_replace(spaceless, ",", "")),
+        .when(decimal_comma, F.replace(spaceless, F.lit(","), F.lit(".")))
+        .otherwise(F.replace(spaceless, F.lit(","), F.lit(""))),
     ).withColumn(n, F.regexp_extract(F.col(s), f"({_DIGIT}+(?:\\.{_DIGIT}+)?)", 1))
     ascii_number = F.when(F.col(n).rlike(r"^[0-9.]*$"), F.col(n)).otherwise(ascii_digits(F.col(n)))
     staged = staged.withColumn(v, ascii_number.try_cast("double"))
     text, number, trimmed, value = F.col(s), F.col(n), F.col(t), F.col(v)
-    has_unit = text.rlike(_UNIT)
+    has_unit = F.contains(text, F.lit("w")) | F.contains(text, F.lit("W")) | F.contains(text, F.lit("万"))
     long_digits = (~has_unit) & trimmed.rlike(f"{_DIGIT}{{9,}}")
     already_wan = has_unit | F.contains(text, F.lit("."))
     small = (~already_wan) & (value < 100)

@@ -54,5 +54,8 @@ def date_to_millis(col: Column | str, tz: str = "UTC") -> Column:
     """``yyyyMMdd`` text to epoch milliseconds at midnight in ``tz``; null if not a valid date."""
     c = F.col(col) if isinstance(col, str) else col
     day = F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
-    midnight = F.to_utc_timestamp(F.to_timestamp(day), F.lit(tz))
+    # The wall-clock midnight of that day in ``tz``, whatever the session's own time zone.
+    midnight = F.make_timestamp(
+        F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0), F.lit(tz)
+    )
     return F.when(day.isNotNull(), F.unix_millis(midnight))
