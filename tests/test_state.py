@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
+
 
 from campaignkit.operators.accounts import upsert_accounts
 from campaignkit.operators.clusters import identity_clusters
 from campaignkit.plans.reports import kpi_progress, count_like_buckets
 from campaignkit.sources.snapshots import read_current
-from campaignkit.streaming.jobs import start_kpi_progress, start_payout_merge
+from campaignkit.streaming.jobs import read_payout_table, start_kpi_progress, start_payout_merge
 from campaignkit.plans.payout import build_payout
 
 ACC = (
@@ -92,20 +94,21 @@ def test_kpi_stream_restarts_without_double_counting(spark, data_root, scratch):
     assert got == want
 
 
-def test_payout_merge_over_two_landings(spark, data_root, scratch):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_payout_merge_over_two_landings(spark, data_root, scratch, buckets):
     root = f"{data_root}/sf0.01"
     subs = spark.read.parquet(f"{root}/submissions.parquet")
     accounts = spark.read.parquet(f"{root}/accounts.parquet")
     roster = spark.read.parquet(f"{root}/roster.parquet")
     early, late = subs.where("row_id % 3 <> 0"), subs.where("row_id % 3 = 0")
     landing, checkpoint, table = (os.path.join(scratch, x) for x in ("landing", "ck", "table"))
-    _land(spark, early, landing, "subs")
-    start_payout_merge(spark, spark.readStream.schema(subs.schema).parquet(os.path.join(landing, "subs")), accounts, roster, checkpoint, table)
-    _land(spark, late, landing, "subs")
-    start_payout_merge(spark, spark.readStream.schema(subs.schema).parquet(os.path.join(landing, "subs")), accounts, roster, checkpoint, table)
+    for part in (early, late):
+        _land(spark, part, landing, "subs")
+        stream = spark.readStream.schema(subs.schema).parquet(os.path.join(landing, "subs"))
+        start_payout_merge(spark, stream, accounts, roster, checkpoint, table, buckets=buckets)
     cols = ["row_id", "campaign", "nickname", "row_number", "base_reward", "amount_of_reward", "remark", "cloud_name"]
-    got = sorted(tuple(r) for r in read_current(spark, os.path.join(table, "payout")).select(*cols).collect())
-    want = sorted(tuple(r) for r in build_payout(subs, accounts, roster).select(*cols).collect())
+    got = sorted(map(tuple, read_payout_table(spark, table).select(*cols).collect()), key=str)
+    want = sorted(map(tuple, build_payout(subs, accounts, roster).select(*cols).collect()), key=str)
     assert got == want
 
 
