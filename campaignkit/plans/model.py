@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.plans.creators import creator_registry
+from campaignkit.session import checkpoint_root
 
 FEATURES = ["log_fans", "log_picture_price", "log_video_price", "no_picture_price", "no_video_price"]
 
@@ -62,6 +63,11 @@ def estimate_clicks(model, creators: DataFrame) -> DataFrame:
 
 
 def click_estimate_model(spark: SparkSession, root: str) -> DataFrame:
-    """Known creators with reported or estimated median note clicks."""
-    creators = creator_registry(spark, root)
+    """Known creators with reported or estimated median note clicks.
+
+    The registry is checkpointed once: fitting reads it for the trade-type index and for the
+    regression, and scoring reads it again.
+    """
+    checkpoint_root(spark)
+    creators = creator_registry(spark, root).checkpoint(eager=True)
     return estimate_clicks(fit_click_model(creators), creators)
