@@ -536,3 +536,13 @@ def late_submissions(spark: SparkSession, root: str) -> DataFrame:
     return marked.where(F.col("submitted") < F.col("latest_before")).select(
         "row_id", "campaign", utrim("nickname").alias("nickname"), "submitted", "latest_before"
     )
+
+
+LATE_SUBMISSIONS_SQL = f"""
+SELECT row_id, campaign, nickname, submitted, latest_before FROM (
+  SELECT row_id, campaign, {_trim('nickname')} AS nickname, submitted,
+         max(submitted) OVER (PARTITION BY campaign ORDER BY row_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM (SELECT row_id, campaign, nickname, CAST({_time_sql('submission_time')} AS DATE) AS submitted FROM submissions)
+  WHERE submitted IS NOT NULL
+) WHERE submitted < latest_before"""

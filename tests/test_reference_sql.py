@@ -28,6 +28,7 @@ CASES = [
     ("like_buckets", reports.like_buckets, reports.LIKE_BUCKETS_SQL, 6),
     ("kpi_progress_report", reports.kpi_progress_report, reports.KPI_PROGRESS_REPORT_SQL, 6),
     ("scan_url_list", links.scan_url_list, links.SCAN_URL_LIST_SQL, 6),
+    ("late_submissions", payout.late_submissions, payout.LATE_SUBMISSIONS_SQL, 6),
 ]
 
 
