@@ -144,7 +144,9 @@ def sort_rank(
         # Small enough for one task: a single ordered window.
         return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or _partitions(df)
-    placed = _place(df, list(order), n)
+    # A tie-breaker lets the range bounds split a key repeated in a large share of the rows.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    placed = _place(tied, [*order, F.col("_tie").asc()], n)
     per_task = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per task: the window over it is bounded by the partition count.
     offsets = per_task.select(

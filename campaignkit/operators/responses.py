@@ -62,21 +62,23 @@ def validate_attempts(responses: DataFrame) -> DataFrame:
     """One row per distinct (request_id, page_num, attempt) with ``valid``, ``reason`` and ``chosen``.
 
     ``chosen`` marks the valid attempt with the smallest number per (request_id, page_num).
+    One aggregate per page gathers its distinct attempts (a page has as many as it was
+    retried). Repeated landings of an attempt are copies; the set aggregate drops them on the
+    map side, so even a much-repeated landing never reaches one task whole.
     """
-    attempts = responses.select(
-        "request_id", "page_num", "attempt", "endpoint", "http_status", "body"
-    ).dropDuplicates(["request_id", "page_num", "attempt"])
+    attempts = responses.select("request_id", "page_num", "attempt", "endpoint", "http_status", "body")
     checked = validate_row(attempts).select(
-        "request_id", "page_num", "attempt", "endpoint", "reason"
-    ).withColumn("valid", F.col("reason").isNull())
-    first_valid = (
-        checked.where("valid")
-        .groupBy("request_id", "page_num")
-        .agg(F.min("attempt").alias("_first"))
+        "request_id", "page_num", F.struct("attempt", "endpoint", "reason").alias("a")
+    )
+    per_page = checked.groupBy("request_id", "page_num").agg(F.collect_set("a").alias("tries"))
+    first_valid = F.array_min(
+        F.transform(F.filter("tries", lambda x: x["reason"].isNull()), lambda x: x["attempt"])
     )
-    return checked.join(first_valid, ["request_id", "page_num"], "left").select(
-        "request_id", "page_num", "attempt", "endpoint", "valid", "reason",
-        F.coalesce(F.col("attempt") == F.col("_first"), F.lit(False)).alias("chosen"),
+    rows = per_page.select("request_id", "page_num", first_valid.alias("_first"), F.explode("tries").alias("t"))
+    return rows.select(
+        "request_id", "page_num", F.col("t.attempt").alias("attempt"), F.col("t.endpoint").alias("endpoint"),
+        F.col("t.reason").isNull().alias("valid"), F.col("t.reason").alias("reason"),
+        F.coalesce(F.col("t.attempt") == F.col("_first"), F.lit(False)).alias("chosen"),
     )
 
 

@@ -109,7 +109,8 @@ def test_sort_rank_both_paths(spark):
 
     from campaignkit.operators.ranking import sort_rank
 
-    rows = [(i % 7, None if i % 11 == 0 else f"n{i % 5}") for i in range(500)]
+    # One key repeated in most rows, as exact copies, plus nulls.
+    rows = [(i % 7, None if i % 11 == 0 else f"n{i % 5}") for i in range(500)] + [(3, "hot")] * 600
     df = spark.createDataFrame(rows, "d int, n string")
     order = [F.col("d").asc_nulls_last(), F.col("n").asc_nulls_last()]
     want = Counter((r.d, r.n, r.rk) for r in df.withColumn("rk", F.rank().over(Window.orderBy(*order))).collect())
