@@ -1,0 +1 @@
+"""Reusable DataFrame operators that the jobs are built from."""

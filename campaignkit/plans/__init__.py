@@ -1,0 +1 @@
+"""The jobs: each takes ``(spark, root)`` and returns a DataFrame over the tables in ``root``."""

@@ -1,0 +1 @@
+"""Reading landed tables and uploads; writing lasting tables and reports."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the reports, restartable from their checkpoints."""
