@@ -131,3 +131,20 @@ def test_running_max_before_both_paths(spark):
     for budget in (1_000_000, 100):
         got = running_max_before(df, ["k"], "id", "v", "m", partitions=5, hot_rows=budget)
         assert {r.id: r.m for r in got.collect()} == want
+
+
+def test_agency_members_filter_and_kpi_text(spark):
+    from campaignkit.operators.accounts import agency_members
+    from campaignkit.plans.reports import count_like_buckets, kpi_progress, kpi_text
+
+    # Made-up roster rows: padding, repeats, null agency, empty nickname.
+    roster = spark.createDataFrame(
+        [(" a ", "X"), ("a", "X"), ("b", None), ("　", "X"), (None, "X"), ("C", "Y")], "nickname string, agency string"
+    )
+    assert sorted(r.nickname for r in agency_members(roster).collect()) == ["C", "a", "b"]
+    assert sorted(r.nickname for r in agency_members(roster, "X").collect()) == ["a"]
+    posts = spark.createDataFrame([("c1", v) for v in [None, 99, 100, 999, 1000, 9999, 10000]], "campaign string, likes long")
+    buckets = count_like_buckets(posts, ["campaign"]).first()
+    assert (buckets.wan_zan, buckets.qian_zan, buckets.bai_zan, buckets.total) == (1, 2, 2, 7)
+    lines = {r.metric: r.text for r in kpi_text(kpi_progress(count_like_buckets(posts, ["campaign"]), ["campaign"])).collect()}
+    assert lines["total"] == "total: 7/400 (not met)"
