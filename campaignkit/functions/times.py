@@ -18,19 +18,8 @@ def parse_form_time(col: Column | str) -> Column:
     """Form time text to ``timestamp_ntz``; a date alone is midnight; anything else is null."""
     c = F.col(col) if isinstance(col, str) else col
     t = utrim(c)
-    ok = t.rlike(FORM_TIME)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, FORM_TIME, i)
-
-    def num(i: int) -> Column:
-        p = part(i)
-        return F.when(p == "", F.lit(0)).otherwise(p.cast("int"))
-
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(3).cast("int"), part(4).cast("int"), num(5), num(6), num(7)
-    )
-    return F.when(ok, built)
+    # The cast rejects impossible dates, hours, minutes and seconds.
+    return F.when(t.rlike(FORM_TIME), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
 
 
 def parseable_form_time(col: Column | str) -> Column:

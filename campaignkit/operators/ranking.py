@@ -140,7 +140,7 @@ def sort_rank(
     task's first row comes from a table of one count per task, and the first position of each
     key from one row per (task, key). Those small tables join back on (task, key).
     """
-    if df.limit(hot_rows + 1).count() <= hot_rows:
+    if df.count() <= hot_rows:
         # Small enough for one task: a single ordered window.
         return df.withColumn(name, F.rank().over(Window.orderBy(*order)).cast("bigint"))
     n = partitions or _partitions(df)
@@ -228,7 +228,7 @@ def with_source_order(
     task adds the row count of the tasks before it, so no task holds the whole table.
     """
     sort = [F.col(c).asc_nulls_first() if up else F.col(c).desc_nulls_last() for c, up in order]
-    if df.limit(hot_rows + 1).count() <= hot_rows:
+    if df.count() <= hot_rows:
         numbered = df.withColumn(name, F.row_number().over(Window.orderBy(*sort)))
     else:
         numbered = _range_row_number(df, [], sort, name, partitions)

@@ -30,8 +30,14 @@ def _envelope(body: Column) -> Column:
     return F.from_json(body, ENVELOPE_SCHEMA)
 
 
-def _is_object(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>").isNotNull()
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Read as the only element of an array: the parser alone would stop at the end of the first
+    object and pass whatever follows it.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(wrapped) == 1) & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def validate_row(attempts: DataFrame) -> DataFrame:
@@ -47,12 +53,12 @@ def validate_row(attempts: DataFrame) -> DataFrame:
             F.col("endpoint") == "heat",
             F.coalesce((env["code"] == 0) & env["success"], F.lit(False)),
         )
-        .when(F.col("endpoint") == "lookup", F.coalesce(_is_object(data_text), F.lit(False)))
+        .when(F.col("endpoint") == "lookup", F.coalesce(is_json_object(data_text), F.lit(False)))
         .otherwise(F.lit(False))
     )
     reason = (
         F.when(F.col("http_status") != 200, F.col("http_status").cast("string"))
-        .when(F.col("body").isNull() | ~_is_object(F.col("body")), F.lit("invalid_json"))
+        .when(F.col("body").isNull() | ~is_json_object(F.col("body")), F.lit("invalid_json"))
         .when(~envelope_ok, F.lit("bad_envelope"))
     )
     return attempts.withColumn("reason", reason)

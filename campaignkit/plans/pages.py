@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from campaignkit.functions.followers import with_follower_wan
 from campaignkit.functions.text import clean_count, contains_any, explore_note_id, page_key, profile_user_id, url_tail, utrim
 from campaignkit.operators.html import parse_pages
+from campaignkit.operators.responses import is_json_object
 from campaignkit.plans.links import scan_links
 from campaignkit.session import checkpoint_root
 from campaignkit.sources.tables import read_table
@@ -30,6 +31,8 @@ NOT_AVAILABLE = "N/A"
 UNREACHABLE_NICKNAME = "无法访问"
 FOLLOWER_LABEL = "粉丝"
 
+# Parts of a URL that tell profile pages and note pages.
+PROFILE_PART, NOTE_PART = "/user/profile/", "/explore/"
 # Link templates for profiles and notes on the site.
 PROFILE_URL = "https://www.example.com/user/profile/"
 NOTE_URL = "https://www.example.com/explore/"
@@ -55,16 +58,11 @@ RECENT_LIMIT = 4
 # ---- page facts -----------------------------------------------------------------------------
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per (url, fetched_at); landed repeats of a fetch are copies."""
-    return snapshots.select("url", "fetched_at", "fetch_status", "html").dropDuplicates(["url", "fetched_at"])
-
-
 def repair_state(script: Column) -> Column:
     """Script text to the page-state JSON: prefix removed, bare ``undefined`` read as null, null if invalid."""
     body = F.regexp_replace(F.trim(script), STATE_PREFIX, "")
     fixed = F.regexp_replace(body, BARE_UNDEFINED, "$1null")
-    return F.when(F.try_parse_json(fixed).isNotNull(), fixed)
+    return F.when(is_json_object(fixed), fixed)
 
 
 def page_table(snapshots: DataFrame, materialize: bool = False) -> DataFrame:
@@ -72,13 +70,14 @@ def page_table(snapshots: DataFrame, materialize: bool = False) -> DataFrame:
 
     Jobs that read the table in several branches pass ``materialize``: the parse then runs
     once and its result is checkpointed to the shared checkpoint folder, instead of every
-    branch parsing every page again.
+    branch parsing every page again. Landed repeats of a fetch are copies; they are dropped
+    once parsed, so that only facts are shuffled and never a page.
     """
-    snaps = distinct_snapshots(snapshots)
+    snaps = snapshots.select("url", "fetched_at", "fetch_status", "html")
     parseable = (F.col("fetch_status") == "ok") & F.col("html").isNotNull()
     parsed = parse_pages(
         snaps.withColumn("html", F.when(parseable, F.col("html"))), ["url", "fetched_at", "fetch_status"]
-    )
+    ).dropDuplicates(["url", "fetched_at"])
     table = parsed.withColumn("page_key", page_key("url")).withColumn("state", repair_state(F.col("state_script")))
     if materialize:
         checkpoint_root(snapshots.sparkSession)
@@ -107,9 +106,10 @@ def note_page_meta(spark: SparkSession, root: str) -> DataFrame:
     return page_meta(pages)
 
 
-def _ok_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def _ok_snapshots(spark: SparkSession, root: str, kind: str = "/") -> DataFrame:
+    """Fetched pages whose URL contains ``kind``; the others are never parsed."""
     snaps = read_table(spark, root, "snapshots")
-    return snaps.where((F.col("fetch_status") == "ok") & F.col("html").isNotNull())
+    return snaps.where((F.col("fetch_status") == "ok") & F.col("html").isNotNull() & F.col("url").contains(kind))
 
 
 def page_status(pages: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def note_authors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _is_profile(url: Column) -> Column:
-    return url.contains("/user/profile/")
+    return url.contains(PROFILE_PART)
 
 
 def pinned(pages: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def pinned(pages: DataFrame) -> DataFrame:
 
 def pinned_notes(spark: SparkSession, root: str) -> DataFrame:
     """Note ids each stored profile page shows as pinned."""
-    return pinned(page_table(_ok_snapshots(spark, root)))
+    return pinned(page_table(_ok_snapshots(spark, root, PROFILE_PART)))
 
 
 def feeds(pages: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def feeds(pages: DataFrame) -> DataFrame:
 
 def profile_feeds(spark: SparkSession, root: str) -> DataFrame:
     """The ordered feed of each stored profile page."""
-    return feeds(page_table(_ok_snapshots(spark, root), materialize=True))
+    return feeds(page_table(_ok_snapshots(spark, root, PROFILE_PART), materialize=True))
 
 
 def profiles(pages: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def profiles(pages: DataFrame) -> DataFrame:
 
 def profile_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Profile name, public id and follower text of each stored profile page."""
-    return profiles(page_table(_ok_snapshots(spark, root))).drop("page_key")
+    return profiles(page_table(_ok_snapshots(spark, root, PROFILE_PART))).drop("page_key")
 
 
 def publish_times(pages: DataFrame) -> DataFrame:
@@ -243,7 +243,7 @@ def publish_times(pages: DataFrame) -> DataFrame:
 
 def note_publish_times(spark: SparkSession, root: str) -> DataFrame:
     """Publication time of each stored note page, from its embedded state."""
-    return publish_times(page_table(_ok_snapshots(spark, root)))
+    return publish_times(page_table(_ok_snapshots(spark, root, NOTE_PART)))
 
 
 # ---- link-driven reports ------------------------------------------------------------------
@@ -454,7 +454,7 @@ def submitted_vs_observed_likes(spark: SparkSession, root: str) -> DataFrame:
     sub = read_table(spark, root, "submissions").select("row_id", "note_url", "like_number")
     sub = sub.select("row_id", explore_note_id("note_url").alias("note_id"), clean_count("like_number").alias("claimed"))
     sub = sub.where(F.col("note_id").isNotNull())
-    pages = page_table(_ok_snapshots(spark, root))
+    pages = page_table(_ok_snapshots(spark, root, NOTE_PART))
     status = page_status(pages).where(F.col("status").isin("ok", "untitled"))
     status = status.where(F.col("page_key").rlike("/explore/[^/]+$")).withColumn("note_id", url_tail(F.col("page_key")))
     latest = status.groupBy("note_id").agg(F.max(F.struct("fetched_at", "url", "likes")).alias("_b"))
@@ -468,7 +468,7 @@ def submitted_vs_observed_likes(spark: SparkSession, root: str) -> DataFrame:
 
 def submitted_vs_profile_followers(spark: SparkSession, root: str) -> DataFrame:
     """Each submission's claimed followers against the follower count on the creator's profile page."""
-    prof = profiles(page_table(_ok_snapshots(spark, root))).withColumn("nickname", utrim("nickname"))
+    prof = profiles(page_table(_ok_snapshots(spark, root, PROFILE_PART))).withColumn("nickname", utrim("nickname"))
     latest = prof.where(F.col("nickname").isNotNull()).groupBy("nickname").agg(
         F.max(F.struct("fetched_at", "url", "fans_first")).alias("_b")
     ).select("nickname", F.col("_b.fans_first").alias("fans_first"))

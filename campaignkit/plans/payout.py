@@ -9,8 +9,9 @@ can earn a viral bonus by likes. The plan is one lazy DataFrame:
 * ranks come from a range-partitioned numbering, so a creator with a huge share of the rows
   does not pin one task (``operators.ranking``);
 * registrations shrink to one row per account id by a partial aggregate before the join;
-* joins on nickname are left to adaptive execution, which broadcasts small sides by their
-  measured size and splits a skewed nickname's partition.
+* payees and agency members are merged into one table first, so posts are joined on nickname
+  once: a second join would reuse the first one's partitioning, and Spark couldn't split the
+  partition of a nickname that holds a large share of the posts.
 """
 
 from __future__ import annotations
@@ -112,15 +113,13 @@ def price_posts(
     payees = latest_accounts(require_columns(accounts, ACCOUNT_COLUMNS, "accounts")).select(
         "nickname", "cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number"
     )
-    posts = ranked.join(payees, "nickname", "left")
     if roster is None:
         # Without a usable roster everyone is treated as an agency member.
-        posts = posts.withColumn("is_mcn", F.lit(1))
+        posts = ranked.join(payees, "nickname", "left").withColumn("is_mcn", F.lit(1))
     else:
         members = agency_members(roster).select("nickname", F.col("is_institution").alias("_member"))
-        posts = posts.join(members, "nickname", "left").withColumn(
-            "is_mcn", F.coalesce(F.col("_member"), F.lit(0)).cast("int")
-        )
+        known = payees.where(F.col("nickname").isNotNull()).join(members, "nickname", "full")
+        posts = ranked.join(known, "nickname", "left").withColumn("is_mcn", F.coalesce(F.col("_member"), F.lit(0)).cast("int"))
     top = F.col("row_number") == 1
     internal = tier_reward(F.col("fans"), INTERNAL_RATES, top)
     external = tier_reward(F.col("fans"), EXTERNAL_RATES, top)
@@ -215,18 +214,16 @@ def _count_distinct_with_null(col: Column) -> Column:
 
 def payout_match_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: nicknames submitted, nicknames registered, nicknames matched to a payee."""
-    submissions, accounts, roster = _inputs(spark, root)
-    kept = kept_submissions(submissions)
-    payout = build_payout(submissions, accounts, roster)
-    registered = (
-        latest_accounts(accounts).agg(_count_distinct_with_null(F.col("nickname")).alias("n")).first()["n"]
-    )
-    submitted = kept.groupBy("campaign").agg(_count_distinct_with_null(F.col("nickname")).alias("submitted"))
-    matched = payout.groupBy("campaign").agg(
-        F.count_distinct(F.when(F.col("cloud_name").isNotNull(), F.col("nickname"))).alias("matched")
-    )
-    return submitted.join(matched, "campaign", "inner").select(
-        "campaign", "submitted", F.lit(registered).cast("bigint").alias("registered"), "matched"
+    submissions, accounts, _ = _inputs(spark, root)
+    current = latest_accounts(accounts)
+    registered = current.agg(_count_distinct_with_null(F.col("nickname")).alias("n")).first()["n"]
+    payees = current.where(F.col("cloud_name").isNotNull()).select("nickname", F.lit(1).alias("_payee")).distinct()
+    # One row per campaign and nickname is all that the counts need.
+    names = kept_submissions(submissions).select("campaign", "nickname").distinct()
+    return names.join(payees, "nickname", "left").groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("submitted"),
+        F.lit(registered).cast("bigint").alias("registered"),
+        F.count("_payee").alias("matched"),
     )
 
 

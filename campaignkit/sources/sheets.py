@@ -15,6 +15,7 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
@@ -57,6 +58,7 @@ def decode_text(content: bytes) -> tuple[str, str]:
 
 def csv_records(text: str):
     """``(line, cells)`` per CSV record, 1-based; empty cells are None, text is not trimmed."""
+    csv.field_size_limit(2**31 - 1)  # an unclosed quote makes one cell of all that follows
     for i, rec in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
         yield i, [c if c != "" else None for c in rec]
 
@@ -153,7 +155,7 @@ def file_records(path: str, content: bytes | None):
         yield fmt, None, 0, None
         try:
             records = list(workbook_records(content))
-        except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError):
+        except (zipfile.BadZipFile, zlib.error, KeyError, IndexError, AttributeError, ElementTree.ParseError, ValueError):
             return
         for line, cells in records:
             yield fmt, None, line, cells
