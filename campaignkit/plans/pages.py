@@ -478,3 +478,35 @@ def submitted_vs_profile_followers(spark: SparkSession, root: str) -> DataFrame:
     return sub.join(latest, "nickname", "inner").select(
         "row_id", "nickname", F.col("_claim.wan").alias("claimed_wan"), F.col("_obs.wan").alias("observed_wan")
     )
+
+
+# ---- pages still to fetch -------------------------------------------------------------------
+
+
+def page_fetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Note and profile pages that the reports need but no stored snapshot holds.
+
+    Wanted are listed links, submitted notes, authors of stored notes and notes of stored feeds.
+    A page is held when some snapshot of it has a readable state; ``attempts`` and
+    ``last_attempt`` say how often it was tried in vain.
+    """
+    pages = page_table(_ok_snapshots(spark, root), materialize=True)
+    submitted = read_table(spark, root, "submissions").select(explore_note_id("note_url").alias("id")).distinct()
+    sources = {
+        "list": scan_links(read_table(spark, root, "link_lines")).select("url"),
+        "submission": submitted.where(F.col("id").isNotNull()).select(F.concat(F.lit(NOTE_URL), "id").alias("url")),
+        "author": author_links(pages).select(F.col("profile_url").alias("url")),
+        "feed": feeds(pages).where(~F.col("pinned")).select(F.col("note_url").alias("url")),
+    }
+    wanted = None
+    for name, urls in sources.items():
+        keys = urls.where(F.col("url").isNotNull()).select(page_key("url").alias("page_key"), F.lit(name).alias("source"))
+        wanted = keys if wanted is None else wanted.unionByName(keys)
+    wanted = wanted.groupBy("page_key").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+    held = ok_pages(pages).where(F.col("state").isNotNull()).select("page_key").distinct()
+    tries = read_table(spark, root, "snapshots").select("url", "fetched_at").distinct().groupBy(page_key("url").alias("page_key")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt")
+    )
+    return wanted.join(held, "page_key", "left_anti").join(tries, "page_key", "left").select(
+        "page_key", "sources", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "last_attempt"
+    )

@@ -16,6 +16,9 @@ can earn a viral bonus by likes. The plan is one lazy DataFrame:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,18 @@ EXTERNAL_RATES = [(5, 100), (1, 50), (0.5, 30), (0.1, 20), (0, 10)]
 BONUS_RATES = [(10000, 300), (1000, 50)]
 # Remark on every post that is not the creator's top post in the campaign.
 NOT_TOP_REMARK = "稿费只结算最高点赞的一条"
+
+
+@dataclass(frozen=True)
+class PriceRules:
+    """Base fees of the two rate cards and the bonus, as (threshold, reward) in any order."""
+
+    internal: Sequence[tuple[float, int]] = tuple(INTERNAL_RATES)
+    external: Sequence[tuple[float, int]] = tuple(EXTERNAL_RATES)
+    bonus: Sequence[tuple[float, int]] = tuple(BONUS_RATES)
+
+
+CURRENT_RULES = PriceRules()
 PRICE_MODES = ("both", "internal", "external")
 
 SUBMISSION_COLUMNS = [
@@ -68,7 +83,7 @@ def require_columns(df: DataFrame, needed: list[str], what: str) -> DataFrame:
     return df
 
 
-def tier_reward(value: Column, tiers: list[tuple[float, int]], guard: Column | None = None) -> Column:
+def tier_reward(value: Column, tiers: Sequence[tuple[float, int]], guard: Column | None = None) -> Column:
     """Reward of the highest threshold ``value`` reaches (tiers in any order); 0 otherwise."""
     out = None
     for threshold, reward in sorted(tiers, key=lambda t: float(t[0]), reverse=True):
@@ -101,40 +116,47 @@ def ranked_posts(kept: DataFrame) -> DataFrame:
     )
 
 
+def matched_posts(ranked: DataFrame, accounts: DataFrame, roster: DataFrame | None) -> DataFrame:
+    """Attach each post's payee accounts, with their ``red_id``, and the agency flag ``is_mcn``."""
+    payees = latest_accounts(require_columns(accounts, ACCOUNT_COLUMNS, "accounts")).select(
+        "red_id", "nickname", "cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number"
+    )
+    if roster is None:
+        # Without a usable roster everyone is treated as an agency member.
+        return ranked.join(payees, "nickname", "left").withColumn("is_mcn", F.lit(1))
+    members = agency_members(roster).select("nickname", F.col("is_institution").alias("_member"))
+    known = payees.where(F.col("nickname").isNotNull()).join(members, "nickname", "full")
+    posts = ranked.join(known, "nickname", "left")
+    return posts.withColumn("is_mcn", F.coalesce(F.col("_member"), F.lit(0)).cast("int")).drop("_member")
+
+
+def base_reward(price_mode: str = "both", rules: PriceRules = CURRENT_RULES) -> Column:
+    """The base fee of a matched post: only the creator's top post in the campaign earns one."""
+    if price_mode not in PRICE_MODES:
+        raise ValueError(f"price_mode must be one of {PRICE_MODES}, not {price_mode!r}")
+    top = F.col("row_number") == 1
+    internal = tier_reward(F.col("fans"), rules.internal, top)
+    external = tier_reward(F.col("fans"), rules.external, top)
+    if price_mode == "both":
+        return F.when(F.col("is_mcn") == 1, internal).otherwise(external)
+    return internal if price_mode == "internal" else external
+
+
 def price_posts(
     ranked: DataFrame,
     accounts: DataFrame,
     roster: DataFrame | None,
     price_mode: str = "both",
+    rules: PriceRules = CURRENT_RULES,
 ) -> DataFrame:
     """Attach payee accounts and the agency flag, then price each post."""
-    if price_mode not in PRICE_MODES:
-        raise ValueError(f"price_mode must be one of {PRICE_MODES}, not {price_mode!r}")
-    payees = latest_accounts(require_columns(accounts, ACCOUNT_COLUMNS, "accounts")).select(
-        "nickname", "cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number"
-    )
-    if roster is None:
-        # Without a usable roster everyone is treated as an agency member.
-        posts = ranked.join(payees, "nickname", "left").withColumn("is_mcn", F.lit(1))
-    else:
-        members = agency_members(roster).select("nickname", F.col("is_institution").alias("_member"))
-        known = payees.where(F.col("nickname").isNotNull()).join(members, "nickname", "full")
-        posts = ranked.join(known, "nickname", "left").withColumn("is_mcn", F.coalesce(F.col("_member"), F.lit(0)).cast("int"))
-    top = F.col("row_number") == 1
-    internal = tier_reward(F.col("fans"), INTERNAL_RATES, top)
-    external = tier_reward(F.col("fans"), EXTERNAL_RATES, top)
-    if price_mode == "internal":
-        base = internal
-    elif price_mode == "external":
-        base = external
-    else:
-        base = F.when(F.col("is_mcn") == 1, internal).otherwise(external)
-    return posts.select(
+    base = base_reward(price_mode, rules)
+    return matched_posts(ranked, accounts, roster).select(
         *PAYOUT_COLUMNS[:10],
         "row_number",
         F.col("is_mcn").cast("int").alias("is_mcn"),
         base.alias("base_reward"),
-        tier_reward(F.col("like_number"), BONUS_RATES).alias("amount_of_reward"),
+        tier_reward(F.col("like_number"), rules.bonus).alias("amount_of_reward"),
         F.when(F.col("row_number") != 1, F.lit(NOT_TOP_REMARK)).otherwise(F.lit("")).alias("remark"),
         *PAYOUT_COLUMNS[15:],
     )
@@ -145,9 +167,10 @@ def build_payout(
     accounts: DataFrame,
     roster: DataFrame | None,
     price_mode: str = "both",
+    rules: PriceRules = CURRENT_RULES,
 ) -> DataFrame:
     """The 24-column payout sheet from the three input sheets (unordered)."""
-    return price_posts(ranked_posts(kept_submissions(submissions)), accounts, roster, price_mode)
+    return price_posts(ranked_posts(kept_submissions(submissions)), accounts, roster, price_mode, rules)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
