@@ -382,13 +382,20 @@ def _walk(spark: SparkSession, root: str, start: dt.datetime):
     return pages, walked, prof_lines
 
 
+def _one_walk_per_creator(walked: DataFrame, prof_lines: DataFrame) -> DataFrame:
+    """Steps of the listed profiles, with ``user_id``. Of several addresses of one profile, such
+    as http and https, the page fetched last counts."""
+    keys = prof_lines.select("page_key").distinct()
+    steps = walked.join(keys, "page_key", "inner").withColumn("user_id", url_tail(F.col("page_key")))
+    last = steps.groupBy("user_id").agg(F.max(F.struct("fetched_at", "url")).alias("_b"))
+    last = last.select("user_id", F.col("_b.url").alias("url"), F.col("_b.fetched_at").alias("fetched_at"))
+    return steps.join(last, ["user_id", "url", "fetched_at"], "left_semi")
+
+
 def recent_notes(spark: SparkSession, root: str, start: dt.datetime = ACTIVITY_START) -> DataFrame:
     """Per listed profile, the unpinned notes the walk passes and the note that stops it."""
     _, walked, prof_lines = _walk(spark, root, start)
-    keys = prof_lines.select("page_key").distinct()
-    return walked.join(keys, "page_key", "inner").select(
-        url_tail(F.col("page_key")).alias("user_id"), "pos", "note_id", "reachable", "kept"
-    )
+    return _one_walk_per_creator(walked, prof_lines).select("user_id", "pos", "note_id", "reachable", "kept")
 
 
 def creator_activity_report(
@@ -429,9 +436,8 @@ def creator_activity_report(
 def inactive_creators(spark: SparkSession, root: str, start: dt.datetime = ACTIVITY_START) -> DataFrame:
     """Listed creators whose first reachable unpinned note is older than ``start``."""
     pages, walked, prof_lines = _walk(spark, root, start)
-    keys = prof_lines.select("page_key").distinct()
     first = (
-        walked.join(keys, "page_key", "inner")
+        _one_walk_per_creator(walked, prof_lines)
         .where("reachable")
         .groupBy("url", "fetched_at", "page_key")
         .agg(F.min_by(F.struct("note_id", "time_ms"), F.col("pos")).alias("_f"))

@@ -11,7 +11,7 @@ from campaignkit.functions.times import parse_form_time
 from campaignkit.operators.clusters import connected_accounts
 from campaignkit.operators.components import connected_components
 from campaignkit.operators.responses import is_json_object
-from campaignkit.plans import exports, orders, pages, payout, payout_reviews
+from campaignkit.plans import orders, pages, payout, payout_reviews, sheets, uploads
 from campaignkit.sources.sheets import read_sheet_records, workbook_records
 from campaignkit.sources.sinks import write_workbooks
 from campaignkit.streaming import jobs
@@ -149,3 +149,34 @@ def test_observed_likes_and_fetch_queue_agree_with_their_sources(spark, sf01):
     queue = pages.page_fetch_queue(spark, sf01)
     held = pages.page_state(spark, sf01).where("state is not null").select(F.regexp_replace(F.regexp_replace("url", r"\?.*", ""), "/+$", "").alias("page_key"))
     assert queue.count() > 0 and queue.join(held, "page_key").count() == 0
+
+
+def _sheet(headers, *values):
+    return ("\n".join(",".join(str(c) for c in row) for row in [[h for h, _ in headers], *values]) + "\n").encode()
+
+
+def test_uploads_are_priced_and_appended_once(spark, scratch):
+    # Made-up form rows: submitter, time, nickname, followers, link, likes and further columns.
+    def form(name, fans, likes):
+        return ["s", "2024-01-01", name, fans, "https://www.example.com/explore/1", likes, 1, 1, "", "", "", "", ""]
+
+    headers = [(h.removesuffix("_1"), c) for h, c in sheets.SUBMISSION_HEADERS]
+    files = [
+        ("landing/A/submissions_1.csv", _sheet(headers, form("ann", "6", 1000), form("ann", "6", 1000))),
+        ("landing/B/submissions_2.csv", _sheet(headers, form("bob", "0.2", 5))),
+        ("landing/B/submissions_3.csv", b"wrong,headers\n1,2\n"),
+        ("landing/B/accounts_1.csv", _sheet(sheets.ACCOUNT_HEADERS, ["r1", "Ann", "1", "2", "3", "ann", "2024-01-01"])),
+        ("landing/B/roster_1.xlsx", b"no workbook"),
+    ]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{scratch}/sheet_files.parquet")
+    want = [("A", 1, 1, 1, 200, 50, "Ann"), ("A", 2, 2, 1, 0, 50, "Ann"), ("B", 1, 1, 1, 30, 0, None)]
+    for _ in range(2):
+        got = uploads.payout_from_uploads(spark, scratch).collect()
+        assert sorted((r.campaign, r.row_no, r.row_number, r.is_mcn, r.base_reward, r.amount_of_reward, r.cloud_name) for r in got) == want
+
+
+def test_one_walk_per_creator(spark):
+    at = [(f"{scheme}://www.example.com/user/profile/u1", day, pos) for scheme, day in (("http", 1), ("https", 2)) for pos in (0, 1)]
+    walked = spark.createDataFrame([(u, u, d, p) for u, d, p in at], "page_key string, url string, fetched_at int, pos int")
+    steps = pages._one_walk_per_creator(walked, walked.select("page_key")).collect()
+    assert sorted((r.user_id, r.url[:5], r.pos) for r in steps) == [("u1", "https", 0), ("u1", "https", 1)]
