@@ -263,6 +263,37 @@ def latest_ok_for_key(pages: DataFrame) -> DataFrame:
     return best.select("page_key", F.col("_b.url").alias("url"), F.col("_b.fetched_at").alias("fetched_at"))
 
 
+# Chosen fetches that are sent to every task; above it Spark shuffles the join.
+MAX_BROADCAST_FETCHES = 1_000_000
+
+
+def usable_fetches(snapshots: DataFrame, wanted: DataFrame, identity: Column) -> DataFrame:
+    """Snapshots of the ``wanted`` pages (column ``page``) that a report can resolve to.
+
+    ``identity`` is what ``wanted`` names a snapshot's page by. Only the latest fetch and the
+    latest usable one of a page can count, which its URL, time and status tell: no page needs
+    to be parsed, or even read, to choose them.
+    """
+    checkpoint_root(snapshots.sparkSession)
+    fetch = F.struct("fetched_at", (F.col("fetch_status") == "ok").alias("ok"), "url")
+    latest = (
+        snapshots.select("url", "fetched_at", "fetch_status", identity.alias("page"))
+        .join(wanted.distinct(), "page", "left_semi")
+        .groupBy("page")
+        .agg(F.array(F.max(fetch), F.max(F.when(F.col("fetch_status") == "ok", fetch))).alias("fetches"))
+    )
+    chosen = latest.select(F.explode(F.array_compact("fetches")).alias("f")).select("f.url", "f.fetched_at").distinct()
+    chosen = chosen.checkpoint(eager=True)
+    if chosen.count() <= MAX_BROADCAST_FETCHES:
+        chosen = F.broadcast(chosen)
+    return snapshots.join(chosen, ["url", "fetched_at"], "left_semi")
+
+
+def _note_id(url: Column) -> Column:
+    key = page_key(url)
+    return F.when(key.rlike("/explore/[^/]+$"), url_tail(key))
+
+
 def note_metrics(links: DataFrame, pages: DataFrame, with_authors: bool) -> DataFrame:
     """One metrics row per note link; links without a snapshot report unreachable."""
     lines = links.where(F.col("url").contains("/explore/")).withColumn("page_key", page_key("url"))
@@ -313,14 +344,22 @@ def note_metrics(links: DataFrame, pages: DataFrame, with_authors: bool) -> Data
 
 def note_metrics_report(spark: SparkSession, root: str) -> DataFrame:
     """One metrics row per note link in the uploaded lists, authors switched off."""
-    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
-    return note_metrics(scan_links(read_table(spark, root, "link_lines")), pages, with_authors=False)
+    links = scan_links(read_table(spark, root, "link_lines"))
+    return note_metrics(links, _listed_pages(read_table(spark, root, "snapshots"), links, NOTE_PART), with_authors=False)
+
+
+def _listed_pages(snapshots: DataFrame, links: DataFrame, kind: str) -> DataFrame:
+    listed = links.where(F.col("url").contains(kind)).select(page_key("url").alias("page"))
+    return page_table(usable_fetches(snapshots, listed, page_key("url")), materialize=True)
 
 
 def note_metrics_with_authors(spark: SparkSession, root: str) -> DataFrame:
     """The note metrics report with each note's author from the author's stored profile page."""
-    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
-    return note_metrics(scan_links(read_table(spark, root, "link_lines")), pages, with_authors=True)
+    snapshots, links = read_table(spark, root, "snapshots"), scan_links(read_table(spark, root, "link_lines"))
+    notes = _listed_pages(snapshots, links, NOTE_PART)
+    authors = author_links(notes).where(F.col("profile_url").isNotNull()).select(F.col("profile_url").alias("page"))
+    profile_pages = page_table(usable_fetches(snapshots, authors, page_key("url")), materialize=True)
+    return note_metrics(links, notes.unionByName(profile_pages).dropDuplicates(["url", "fetched_at"]), with_authors=True)
 
 
 # ---- creator activity ---------------------------------------------------------------------
@@ -376,8 +415,11 @@ def feed_walk(
 
 
 def _walk(spark: SparkSession, root: str, start: dt.datetime):
-    pages = page_table(read_table(spark, root, "snapshots"), materialize=True)
-    links = scan_links(read_table(spark, root, "link_lines"))
+    snapshots, links = read_table(spark, root, "snapshots"), scan_links(read_table(spark, root, "link_lines"))
+    listed = _listed_pages(snapshots, links, PROFILE_PART)
+    notes = feeds(listed).select(F.col("note_id").alias("page"))
+    note_pages = page_table(usable_fetches(snapshots, notes, _note_id(F.col("url"))), materialize=True)
+    pages = listed.unionByName(note_pages).dropDuplicates(["url", "fetched_at"])
     walked, prof_lines = feed_walk(links, pages, start)
     return pages, walked, prof_lines
 
