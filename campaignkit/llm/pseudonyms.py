@@ -57,8 +57,10 @@ def _permuted(value: Column, left: Column | int, right: Column | int, key: str,
 def _permuted_digits(digits: Column, key: str, name: str) -> Column:
     """A digit string of at most 18 places, permuted among those of its length."""
     n = F.length(digits)
-    power = lambda k: F.rpad(F.lit("1"), (k + 1).cast("int"), F.lit("0")).cast("long")
-    # The length takes part in the key, so formats of two lengths don't share a table.
+
+    def power(k: Column) -> Column:
+        return F.rpad(F.lit("1"), (k + 1).cast("int"), F.lit("0")).cast("long")
+
     value = _permuted(_whole(digits), power(F.floor(n / 2)), power(n - F.floor(n / 2)), key, name)
     return F.lpad(value.cast("string"), n, F.lit("0"))
 
@@ -90,7 +92,9 @@ def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one matched string, or the string itself when it fails its check."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     n = F.length(digits)
-    form = lambda name: found.rlike(f"^(?:{FORMATS[name]})$")
+
+    def form(name: str) -> Column:
+        return found.rlike(f"^(?:{FORMATS[name]})$")
 
     mail = F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)).cast("binary"), 256), 1, 16), F.lit("@mail.invalid"))
 

@@ -38,7 +38,7 @@ def form_of(text: bytes) -> list[float]:
 
 def with_form(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Columns ``keep`` with ``form``, the numbers of :func:`form_of`; null texts are empty."""
-    return with_results(docs, "form array<double>", lambda: lambda batch: _forms(batch), keep)
+    return with_results(docs, "form array<double>", lambda: _forms, keep)
 
 
 def _forms(batch: pa.RecordBatch) -> dict[str, list]:
