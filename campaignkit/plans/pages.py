@@ -497,17 +497,27 @@ def inactive_creators(spark: SparkSession, root: str, start: dt.datetime = ACTIV
 # ---- submissions against pages --------------------------------------------------------------
 
 
+def observed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Likes, saves and comments on the latest usable stored page of each note.
+
+    A count that isn't made of ASCII digits only is null.
+    """
+    counts = ["likes", "saves", "comments"]
+    pages = page_table(_ok_snapshots(spark, root, NOTE_PART))
+    status = page_status(pages).where(F.col("status").isin("ok", "untitled"))
+    status = status.where(F.col("page_key").rlike("/explore/[^/]+$")).withColumn("note_id", url_tail(F.col("page_key")))
+    latest = status.groupBy("note_id").agg(F.max(F.struct("fetched_at", "url", *counts)).alias("_b"))
+    shown = [F.col(f"_b.{c}") for c in counts]
+    return latest.select("note_id", *[F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint")).alias(c) for c, t in zip(counts, shown, strict=True)])
+
+
 def submitted_vs_observed_likes(spark: SparkSession, root: str) -> DataFrame:
     """Likes typed into each submission against likes on the latest usable stored note page."""
     sub = read_table(spark, root, "submissions").select("row_id", "note_url", "like_number")
     sub = sub.select("row_id", explore_note_id("note_url").alias("note_id"), clean_count("like_number").alias("claimed"))
     sub = sub.where(F.col("note_id").isNotNull())
-    pages = page_table(_ok_snapshots(spark, root, NOTE_PART))
-    status = page_status(pages).where(F.col("status").isin("ok", "untitled"))
-    status = status.where(F.col("page_key").rlike("/explore/[^/]+$")).withColumn("note_id", url_tail(F.col("page_key")))
-    latest = status.groupBy("note_id").agg(F.max(F.struct("fetched_at", "url", "likes")).alias("_b"))
-    seen = latest.select("note_id", F.col("_b.likes").alias("_likes"))
-    observed = F.when(F.col("_likes").rlike("^[0-9]+$"), F.col("_likes").try_cast("bigint"))
+    seen = observed_counts(spark, root).select("note_id", F.col("likes").alias("_observed"))
+    observed = F.col("_observed")
     return sub.join(seen, "note_id", "inner").select(
         "row_id", "note_id", "claimed", observed.alias("observed"),
         (F.col("claimed") > observed).alias("over_claimed"),

@@ -118,14 +118,18 @@ def ranked_posts(kept: DataFrame) -> DataFrame:
 
 def matched_posts(ranked: DataFrame, accounts: DataFrame, roster: DataFrame | None) -> DataFrame:
     """Attach each post's payee accounts, with their ``red_id``, and the agency flag ``is_mcn``."""
-    payees = latest_accounts(require_columns(accounts, ACCOUNT_COLUMNS, "accounts")).select(
-        "red_id", "nickname", "cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number"
-    )
-    if roster is None:
+    payees = latest_accounts(require_columns(accounts, ACCOUNT_COLUMNS, "accounts"))
+    return with_creators(ranked, payees, None if roster is None else agency_members(roster))
+
+
+def with_creators(ranked: DataFrame, payees: DataFrame, members: DataFrame | None) -> DataFrame:
+    """Attach ``payees`` (one row per account id) and whether ``members`` holds the nickname, as ``is_mcn``."""
+    payees = payees.select("red_id", "nickname", "cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number")
+    if members is None:
         # Without a usable roster everyone is treated as an agency member.
         return ranked.join(payees, "nickname", "left").withColumn("is_mcn", F.lit(1))
-    members = agency_members(roster).select("nickname", F.col("is_institution").alias("_member"))
-    known = payees.where(F.col("nickname").isNotNull()).join(members, "nickname", "full")
+    flags = members.select("nickname", F.lit(1).alias("_member"))
+    known = payees.where(F.col("nickname").isNotNull()).join(flags, "nickname", "full")
     posts = ranked.join(known, "nickname", "left")
     return posts.withColumn("is_mcn", F.coalesce(F.col("_member"), F.lit(0)).cast("int")).drop("_member")
 
@@ -142,20 +146,13 @@ def base_reward(price_mode: str = "both", rules: PriceRules = CURRENT_RULES) ->
     return internal if price_mode == "internal" else external
 
 
-def price_posts(
-    ranked: DataFrame,
-    accounts: DataFrame,
-    roster: DataFrame | None,
-    price_mode: str = "both",
-    rules: PriceRules = CURRENT_RULES,
-) -> DataFrame:
-    """Attach payee accounts and the agency flag, then price each post."""
-    base = base_reward(price_mode, rules)
-    return matched_posts(ranked, accounts, roster).select(
+def price_posts(matched: DataFrame, price_mode: str = "both", rules: PriceRules = CURRENT_RULES) -> DataFrame:
+    """The payout sheet of ranked posts with their payees and agency flag."""
+    return matched.select(
         *PAYOUT_COLUMNS[:10],
         "row_number",
         F.col("is_mcn").cast("int").alias("is_mcn"),
-        base.alias("base_reward"),
+        base_reward(price_mode, rules).alias("base_reward"),
         tier_reward(F.col("like_number"), rules.bonus).alias("amount_of_reward"),
         F.when(F.col("row_number") != 1, F.lit(NOT_TOP_REMARK)).otherwise(F.lit("")).alias("remark"),
         *PAYOUT_COLUMNS[15:],
@@ -170,7 +167,8 @@ def build_payout(
     rules: PriceRules = CURRENT_RULES,
 ) -> DataFrame:
     """The 24-column payout sheet from the three input sheets (unordered)."""
-    return price_posts(ranked_posts(kept_submissions(submissions)), accounts, roster, price_mode, rules)
+    ranked = ranked_posts(kept_submissions(submissions))
+    return price_posts(matched_posts(ranked, accounts, roster), price_mode, rules)
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -40,9 +40,9 @@ def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/version={version:08d}"
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed snapshot, or None when the table has none yet."""
-    versions = committed_versions(spark, table_path)
+def read_current(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot, or the newest ``up_to`` a version; None when there is none yet."""
+    versions = [v for v in committed_versions(spark, table_path) if up_to is None or v <= up_to]
     if not versions:
         return None
     return spark.read.parquet(version_path(table_path, versions[-1]))

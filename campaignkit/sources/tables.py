@@ -13,6 +13,7 @@ TABLES = (
     "submissions",
     "accounts",
     "roster",
+    "roster_changes",
     "cost_sheet",
     "posts",
     "responses",

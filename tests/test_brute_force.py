@@ -104,3 +104,30 @@ def test_creator_price_bands_counts(spark, sf01):
         assert got[k].creators == n
         if price:
             assert got[k].clicks_per_yuan == pytest.approx(clicks / price)
+
+
+def test_note_costs_match_a_plain_sum(spark, sf01):
+    from campaignkit.plans.orders import heat_spend_by_note
+    from campaignkit.plans.pages import note_page_status
+    from campaignkit.plans.payout import payout_report
+    from campaignkit.plans.payout_reviews import note_costs
+
+    fees, pages = {}, {}
+    for r in payout_report(spark, sf01).select("note_url", "base_reward", "amount_of_reward").collect():
+        if found := re.search(r"/explore/([0-9a-f]{24})", r.note_url):
+            fees[found[1]] = fees.get(found[1], 0) + r.base_reward + r.amount_of_reward
+    spend = {r.note_id: r.spend for r in heat_spend_by_note(spark, sf01).collect()}
+    for r in sorted(note_page_status(spark, sf01).where("status in ('ok', 'untitled')").collect(), key=lambda r: (r.fetched_at, r.url)):
+        if found := re.search(r"/explore/([^/]+)$", r.url.split("?")[0].rstrip("/")):
+            pages[found[1]] = [r.likes, r.saves, r.comments]
+    want = {}
+    for note in fees.keys() | spend.keys():
+        counts = pages.get(note, [""])
+        seen = sum(map(int, counts)) if all(re.fullmatch("[0-9]+", c) for c in counts) else None
+        cost = fees.get(note, 0) + spend.get(note, 0.0)
+        want[note] = (fees.get(note, 0), round(spend.get(note, 0.0), 6), seen, round(cost / seen, 6) if seen else None)
+    got = {
+        r.note_id: (r.creator_fee, round(r.promotion_fee, 6), r.engagement, None if r.cost_per_engagement is None else round(r.cost_per_engagement, 6))
+        for r in note_costs(spark, sf01).collect()
+    }
+    assert got == want and any(v[3] for v in want.values())
