@@ -23,10 +23,18 @@ ROUNDS = 10
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 ISO_DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
-DAY_FIRST = r"(?<![\w./])\d{2}([./])\d{2}\1\d{4}(?![\w/])"
+DAY_FIRST = r"(?<![\w./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\w/])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?<![\w-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# A whole row of digit groups, up to where another format begins: which of them are a card number
+# depends on the checksum, so ``_cards_apart`` decides it.
+GROUP = r"\d++(?!\w|-(?!\d))"
+CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!{'|'.join([MAIL, ADDRESS, ISO_DATE, DAY_FIRST, SOCIAL, PHONE])}){GROUP})*+"
+# How card numbers are written. None of 16 digits begins like a year.
+CARD_GROUPS = (
+    r"^[ -]?(?:\d{13,19}|(?!19|20)\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    r"|\d{4}[ -]\d{4}[ -]\d{5}|\d{4}[ -]\d{5}[ -]\d{6}|\d{8}[ -]\d{8}|\d{6}[ -]\d{13})$"
+)
 # The first that matches decides; patterns are tried in this order at every place.
 FORMATS = {"mail": MAIL, "address": ADDRESS, "iso": ISO_DATE, "day_first": DAY_FIRST, "social": SOCIAL, "phone": PHONE, "card": CARD}
 
@@ -88,9 +96,45 @@ def _new_date(text: Column, form: str, key: str) -> Column:
     return F.when(day.between(0, DATE_SIDES[0] * DATE_SIDES[1] - 1), F.date_format(moved, form))
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _cards_apart(found: Column) -> Column:
+    """A matched string in parts: each card number among other digit groups is a part of its own.
+
+    Numbers beside a card, such as its expiry date or security code, are in the parts between.
+    """
+
+    def parts(groups: Column) -> Column:
+        def joined(start: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, start, n), "")
+
+        def card_at(start: Column) -> Column:
+            def is_card(n: Column) -> Column:
+                text = joined(start, n)
+                return text.rlike(CARD_GROUPS) & F.call_function("luhn_check", _digits(text))
+
+            return F.struct(start.alias("start"), F.get(F.filter(F.array(*[F.lit(n) for n in range(1, 6)]), is_card), F.lit(0)).alias("n"))
+
+        def cut(state: Column, card: Column) -> Column:
+            start, n, at = card["start"], card["n"], state["at"]
+            more = F.concat(state["parts"], F.array(joined(at, start - at), joined(start, n)))
+            return F.when(start >= at, F.struct(more.alias("parts"), (start + n).alias("at"))).otherwise(state)
+
+        cards = F.filter(F.transform(F.sequence(F.lit(1), F.size(groups)), card_at), lambda c: c["n"].isNotNull())
+        none = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(1).alias("at"))
+        return F.aggregate(cards, none, cut, lambda s: F.concat(s["parts"], F.array(joined(s["at"], F.size(groups)))))
+
+    # The groups are bound to a lambda's variable, so that they are split once and not for every group.
+    groups = F.regexp_extract_all(found, F.lit("[ -]?[0-9]+"), F.lit(0))
+    several = found.rlike("^[0-9]+[ -][0-9 -]+$") & (F.length(found) > 13)
+    return F.when(several, F.transform(F.array(groups), parts)[0]).otherwise(F.array(found))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one matched string, or the string itself when it fails its check."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
+    digits = _digits(found)
     n = F.length(digits)
 
     def form(name: str) -> Column:
@@ -128,7 +172,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(form("day_first"), _new_date(found, "dd/MM/yyyy", key))
         .when(form("social"), social)
         .when(form("phone"), phone)
-        .when(form("card"), card)
+        .when(n.between(13, 19), card)
     )
     return F.coalesce(new, found)
 
@@ -139,18 +183,17 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     ``text`` is null only where the document's is; ``replaced`` counts the values that were
     given a pseudonym. One row per row of ``docs``.
     """
-    # DAY_FIRST refers to its separator by number: it comes first, so that the number holds.
-    pattern = F.lit("|".join([FORMATS["day_first"], *[p for n, p in FORMATS.items() if n != "day_first"]]))
+    pattern = F.lit("|".join(FORMATS.values()))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text").alias("old"))
     # Every format has a digit or an at sign; most texts have neither.
     worth = F.col("old").rlike("[0-9@]")
     matches = F.when(worth, F.regexp_extract_all("old", pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
-    found = packed.withColumn("found", matches)
-    named = found.withColumn("new", F.transform("found", lambda m: pseudonym(m, key)))
-    # The text between the matches, each part followed by the pseudonym of its match.
+    found = packed.withColumn("found", F.transform(matches, _cards_apart))
+    named = found.withColumn("new", F.transform("found", lambda parts: F.transform(parts, lambda m: pseudonym(m, key))))
+    # The text between the matches, each part followed by the pseudonyms of its match.
     between = F.split("old", pattern, F.lit(-1))
-    joined = F.array_join(F.zip_with(between, "new", lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
-    changed = F.aggregate(F.arrays_zip("found", "new"), F.lit(0), lambda n, p: n + (p["found"] != p["new"]).cast("int"))
+    joined = F.array_join(F.zip_with(between, "new", lambda gap, m: F.concat(gap, F.coalesce(F.array_join(m, ""), F.lit("")))), "")
+    changed = F.aggregate(F.zip_with(F.flatten("found"), F.flatten("new"), lambda a, b: (a != b).cast("int")), F.lit(0), lambda n, c: n + c)
     return named.select(
         "document",
         F.when(F.size("found") > 0, joined).otherwise(F.col("old")).alias("text"),
