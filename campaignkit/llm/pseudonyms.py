@@ -22,10 +22,15 @@ ROUNDS = 10
 # What may be personal, each alternative delimited so that parts of longer numbers don't match.
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-ISO_DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
+# A time may follow: 2001-02-03T10:00.
+ISO_DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?:(?=[Tt]\d{2})|(?![\w-]))"
 DAY_FIRST = r"(?<![\w./])\d{2}(?:\.\d{2}\.|/\d{2}/)\d{4}(?![\w/])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?<![\w-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+# After a plus, separators may be missing; a country code without one ends at a separator or bracket.
+PHONE = (
+    r"(?:(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+    r"|(?:(?<![\w+.-])\d{1,3}(?:[ .-]|(?=\())|(?<![\w-]))(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?![\w-])"
+)
 # A whole row of digit groups, up to where another format begins: which of them are a card number
 # depends on the checksum, so ``_cards_apart`` decides it.
 GROUP = r"\d++(?!\w|-(?!\d))"
