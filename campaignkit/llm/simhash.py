@@ -18,7 +18,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.llm.frames import read, saved, small_side, utf8, with_results
@@ -163,6 +163,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
     )
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``fingerprint, first, root``: every fingerprint once, with the least ``first`` of its rows.
+
+    Fingerprints of one group, and only those, have the same ``root``.
+    """
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits), "a", "b")
+    # Fingerprints without a link stand alone.
+    return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -174,13 +187,9 @@ def near_duplicate_groups(
     part but never name a group; a group of only such rows has a null component_id.
     """
     prints = saved(with_fingerprints(docs.select("doc_id", "text"), words_per_shingle, ["doc_id"]))
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits), "a", "b")
-    # Smallest id per group, then back to its fingerprints; the others stand alone.
-    rooted = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Smallest id per group, then back to its fingerprints.
+    rooted = _rooted(prints, F.col("doc_id"), max_bits)
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(named, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -190,13 +199,18 @@ def one_of_each_group(
 ) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one of the smallest doc_id.
 
-    doc_id is taken as a document's identity, so of rows that repeat one, one stays. Rows
-    with a null doc_id can't be told apart by it and all stay.
+    Rows are told apart by all their values, not by doc_id: unlike texts under one doc_id both
+    stay. Among rows of the smallest doc_id the smallest fingerprint decides, then hashes of
+    the row. A row with a null doc_id stays only where its group has no other.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    # Two hashes of different seeds, 128 bits, stand for a row. Maps can't be hashed.
+    values = [F.col(f"document.`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    rows = rows.withColumn("row", F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), "text", *values).alias("b")))
+    prints = saved(with_fingerprints(rows.select("doc_id", "text", "row"), words_per_shingle, ["doc_id", "row"]))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "row")
+    first = _rooted(prints, order, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
