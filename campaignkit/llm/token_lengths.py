@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 import tiktoken
@@ -19,6 +20,11 @@ from campaignkit.llm.frames import read, saved, texts, with_results
 
 # How the tokenizers of the rank files split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The splitter fails on longer runs of white space. Such a run is one piece, but for its last
+# character when a word follows, and is encoded by itself.
+LONGEST_RUN = 100_000
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_RUNS = re.compile(rf"(?<!{SPACE}){SPACE}{{{LONGEST_RUN},}}")
 # Lengths summed together before the sums over all lengths are taken.
 SLOT = 256
 
@@ -29,6 +35,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a whole text, however long its runs of white space are."""
+    count, at = 0, 0
+    for run in LONG_RUNS.finditer(text) if len(text) > LONGEST_RUN else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoding.encode_ordinary(text[at : run.start()]))
+        count += len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def with_token_counts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
     """Columns ``keep`` with ``n_tokens``, the encoded length of every whole text; null texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -37,7 +54,7 @@ def with_token_counts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str])
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
 
         def compute(batch: pa.RecordBatch) -> dict[str, list]:
-            return {"n_tokens": [len(encoding.encode_ordinary(t)) for t in texts(batch, "text")]}
+            return {"n_tokens": [count_tokens(encoding, t) for t in texts(batch, "text")]}
 
         return compute
 
