@@ -20,7 +20,9 @@ from campaignkit.llm.frames import read, with_text
 ROUNDS = 10
 
 # What may be personal, each alternative delimited so that parts of longer numbers don't match.
-MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
+# Letters of scripts that part words by spaces; others may touch an address without belonging to it.
+LETTERS = r"\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{M}"
+MAIL = rf"(?<![\w{LETTERS}.%+-])[\w{LETTERS}.%+-]++@(?:[0-9{LETTERS}-]++\.)++[{LETTERS}]{{2,}}+"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 # A time may follow: 2001-02-03T10:00.
 ISO_DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?:(?=[Tt]\d{2})|(?![\w-]))"
@@ -47,12 +49,12 @@ FORMATS = {"mail": MAIL, "address": ADDRESS, "iso": ISO_DATE, "day_first": DAY_F
 FIRST_DAY, DATE_SIDES = "1900-01-01", (17, 4297)
 
 
-def _permuted(value: Column, left: Column | int, right: Column | int, key: str, name: str) -> Column:
+def _permuted(value: Column, left: Column | int, right: Column | int, key: Column, name: str) -> Column:
     """A keyed permutation of the whole numbers from 0 to ``left * right - 1``."""
     left, right = (F.lit(x).cast("long") if isinstance(x, int) else x for x in (left, right))
 
     def noise(i: Column, half: Column, size: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(name), i.cast("string"), half.cast("string")).cast("binary"), 256)
+        digest = F.sha2(F.concat_ws("|", key, F.lit(name), i.cast("string"), half.cast("string")).cast("binary"), 256)
         return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), size)
 
     def turn(state: Column, i: Column) -> Column:
@@ -67,7 +69,7 @@ def _permuted(value: Column, left: Column | int, right: Column | int, key: str,
     return F.aggregate(F.array(*[F.lit(i) for i in range(ROUNDS)]), halves, turn, lambda s: s["a"] * right + s["b"])
 
 
-def _permuted_digits(digits: Column, key: str, name: str) -> Column:
+def _permuted_digits(digits: Column, key: Column, name: str) -> Column:
     """A digit string of at most 18 places, permuted among those of its length."""
     n = F.length(digits)
 
@@ -95,7 +97,7 @@ def _refilled(text: Column, digits: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("n")), put, lambda s: s["out"])
 
 
-def _new_date(text: Column, form: str, key: str) -> Column:
+def _new_date(text: Column, form: str, key: Column) -> Column:
     day = F.datediff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
     moved = F.date_add(F.lit(FIRST_DAY).cast("date"), _permuted(day, *DATE_SIDES, key, "date").cast("int"))
     return F.when(day.between(0, DATE_SIDES[0] * DATE_SIDES[1] - 1), F.date_format(moved, form))
@@ -137,7 +139,7 @@ def _cards_apart(found: Column) -> Column:
     return F.when(several, F.transform(F.array(groups), parts)[0]).otherwise(F.array(found))
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column) -> Column:
     """The pseudonym of one matched string, or the string itself when it fails its check."""
     digits = _digits(found)
     n = F.length(digits)
@@ -145,7 +147,7 @@ def pseudonym(found: Column, key: str) -> Column:
     def form(name: str) -> Column:
         return found.rlike(f"^(?:{FORMATS[name]})$")
 
-    mail = F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)).cast("binary"), 256), 1, 16), F.lit("@mail.invalid"))
+    mail = F.concat(F.substring(F.sha2(F.concat_ws("|", key, F.lower(found)).cast("binary"), 256), 1, 16), F.lit("@mail.invalid"))
 
     parts = F.transform(F.split(found, r"\."), lambda p: p.try_cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda a, p: a * 256 + p)
@@ -186,15 +188,20 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """All columns of ``docs`` as the struct ``document``, the new ``text``, and ``replaced``.
 
     ``text`` is null only where the document's is; ``replaced`` counts the values that were
-    given a pseudonym. One row per row of ``docs``.
+    given a pseudonym. One row per row of ``docs``. The key is read from a table of one row, so that
+    it stands in no plan and no log of one.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string")
     pattern = F.lit("|".join(FORMATS.values()))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col("text").alias("old"))
+    packed = packed.crossJoin(F.broadcast(secret))
     # Every format has a digit or an at sign; most texts have neither.
     worth = F.col("old").rlike("[0-9@]")
     matches = F.when(worth, F.regexp_extract_all("old", pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = packed.withColumn("found", F.transform(matches, _cards_apart))
-    named = found.withColumn("new", F.transform("found", lambda parts: F.transform(parts, lambda m: pseudonym(m, key))))
+    named = found.withColumn("new", F.transform("found", lambda parts: F.transform(parts, lambda m: pseudonym(m, F.col("key")))))
     # The text between the matches, each part followed by the pseudonyms of its match.
     between = F.split("old", pattern, F.lit(-1))
     joined = F.array_join(F.zip_with(between, "new", lambda gap, m: F.concat(gap, F.coalesce(F.array_join(m, ""), F.lit("")))), "")
@@ -211,7 +218,7 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     return with_text(pseudonymised(docs, key), "document", F.col("text"))
 
 
-def pseudonyms_report(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
+def pseudonyms_report(spark: SparkSession, root: str, key: str) -> DataFrame:
     """``doc_id, text, replaced``: every document with its personal numbers, dates and mail addresses replaced."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return pseudonymised(docs, key).select("document.doc_id", "text", "replaced")
