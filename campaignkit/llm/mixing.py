@@ -141,12 +141,12 @@ def mix_sources(
     document (over ``document``, its columns, and ``tokens``); a null place is the node ``""``.
     The mixture has ``budget_share`` of all tokens, as far as sources repeated ``max_epochs``
     times reach. ``copies`` says how many times a document is used; documents of none are left
-    out. Rows with one doc_id share their place in the order and are taken together.
+    out. Rows alike in doc_id and text share their place in the order and are taken together.
     """
     names = list(levels)
     packed = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     placed = docs.select(packed, word_count(F.col("text")).alias("tokens")).select(
-        "document", "tokens", F.col("document.doc_id").alias("_id"),
+        "document", "tokens", F.xxhash64("document.doc_id", "document.text").alias("_id"),
         *[F.coalesce(place.cast("string"), F.lit("")).alias(name) for name, place in levels.items()],
     )
     rows = saved(placed.select("_id", "tokens", *names))
