@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from campaignkit.plans.creators import creator_candidates
 from campaignkit.session import work_path
-from campaignkit.sources.snapshots import read_current, upsert
+from campaignkit.sources.growing import GrowingTable
 from campaignkit.sources.tables import read_table
 
 TRACKED = ["fansNum", "clickMidNum", "businessNoteCount", "picturePrice", "videoPrice"]
 # Which of several readings with one fetch time counts: lookups first, then the later place.
 PREFERENCE = ["is_lookup", "request_id", "page_num", "pos"]
+READINGS = (
+    "userId string, last_seen timestamp_ntz, is_lookup boolean, request_id string, page_num int, pos int, "
+    "fansNum bigint, clickMidNum bigint, businessNoteCount bigint, picturePrice double, videoPrice double"
+)
 
 
 def creator_readings(responses: DataFrame) -> DataFrame:
@@ -48,8 +52,9 @@ def creator_versions(readings: DataFrame) -> DataFrame:
 
 def update_creator_history(spark: SparkSession, table: str, responses: DataFrame) -> DataFrame:
     """Merge the readings in ``responses`` into the lasting table and return all versions."""
-    upsert(spark, table, creator_readings(responses), ["userId", "last_seen"], PREFERENCE)
-    return creator_versions(read_current(spark, table))
+    readings = GrowingTable(table, READINGS, ("userId",), ("last_seen",))
+    readings.upsert(spark, creator_readings(responses), PREFERENCE)
+    return creator_versions(readings.read(spark))
 
 
 def creator_history(spark: SparkSession, root: str) -> DataFrame:

@@ -48,11 +48,15 @@ def read_current(spark: SparkSession, table_path: str, up_to: int | None = None)
     return spark.read.parquet(version_path(table_path, versions[-1]))
 
 
+def next_version(spark: SparkSession, table_path: str) -> int:
+    """The number after the last one; numbers of unfinished writes are skipped too, never reused."""
+    versions = _versions(spark, table_path, committed=False)
+    return (versions[-1] + 1) if versions else 1
+
+
 def write_next(spark: SparkSession, table_path: str, df: DataFrame) -> int:
     """Write ``df`` as the next snapshot and return its number."""
-    # Numbers of unfinished writes are skipped too, never reused.
-    versions = _versions(spark, table_path, committed=False)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = next_version(spark, table_path)
     df.write.mode("error").parquet(version_path(table_path, nxt))
     return nxt
 

@@ -67,12 +67,6 @@ def test_every_group_gets_its_own_workbook(spark, scratch):
         assert [cells for _, cells in workbook_records(book.read())] == [["pos", "Text"], ["1", "cell  & <tag>"], ["2", "cell  & <tag>"]]
 
 
-def test_bucket_count_stays_with_its_table(spark, scratch):
-    assert jobs.table_buckets(spark, f"{scratch}/t", 3_999_999) == 1
-    assert jobs.table_buckets(spark, f"{scratch}/t", 8_000_000) == 1
-    assert jobs.table_buckets(spark, f"{scratch}/new", 8_000_000) == 4
-
-
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = list(range(400))
     random.Random(1).shuffle(chain)

@@ -5,8 +5,9 @@ import os
 
 from campaignkit.plans.creator_history import creator_versions
 from campaignkit.plans.payout import SUBMISSION_COLUMNS
-from campaignkit.sources.snapshots import committed_versions, read_current
-from campaignkit.streaming.repricing import read_payouts, start_repricing
+from campaignkit.sources.growing import GrowingTable
+from campaignkit.sources.snapshots import committed_versions
+from campaignkit.streaming.repricing import REGISTRY_SCHEMA, read_payouts, start_repricing
 
 POSTS = "row_id long, " + ", ".join(f"{c} string" for c in SUBMISSION_COLUMNS[1:])
 ACCOUNTS = (
@@ -39,7 +40,7 @@ class _Run:
                 self.spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(path)
             streams.append(self.spark.readStream.schema(schema).parquet(path))
         table = os.path.join(self.folder, "table")
-        start_repricing(self.spark, *streams, self.roster, os.path.join(self.folder, "ck"), table, buckets=3)
+        start_repricing(self.spark, *streams, self.roster, os.path.join(self.folder, "ck"), table, bucket_rows=1)
         rows = read_payouts(self.spark, table).collect()
         return sorted((r.row_id, r.nickname, r.is_mcn, r.row_number, r.base_reward, r.cloud_name) for r in rows)
 
@@ -72,7 +73,7 @@ def test_late_events_reprice_earlier_posts(spark, scratch):
 def test_a_batch_without_changes_rewrites_no_bucket(spark, scratch):
     run = _Run(spark, scratch)
     first = run.land(posts=[_post(1, "ann"), _post(2, "cat")], accounts=[_account("r1", "ann", "Ann", 2)])
-    payouts = os.path.join(scratch, "table", "payout")
+    payouts = os.path.join(scratch, "table", "payouts", "buckets")
     before = committed_versions(spark, payouts)
     # An older registration, and a change that confirms what the roster says.
     same = run.land(accounts=[_account("r1", "cat", "Old", 1)], changes=[(1, "ann", True, dt.datetime(2024, 1, 1))])
@@ -89,7 +90,7 @@ def test_a_repeated_batch_gives_the_same_rows(spark, scratch):
     for name in ("1", ".1.crc"):
         os.remove(os.path.join(commits, name))
     assert run.land() == want
-    assert read_current(spark, os.path.join(scratch, "table", "accounts")).count() == 1
+    assert GrowingTable(os.path.join(scratch, "table", "accounts"), REGISTRY_SCHEMA, ("red_id",)).read(spark).count() == 1
 
 
 def test_versions_of_a_creator(spark):

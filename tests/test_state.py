@@ -2,14 +2,13 @@
 
 import os
 
-import pytest
-
+from pyspark.sql import functions as F
 
 from campaignkit.operators.accounts import upsert_accounts
 from campaignkit.operators.clusters import identity_clusters
 from campaignkit.plans.reports import kpi_progress, count_like_buckets
 from campaignkit.sources.snapshots import read_current
-from campaignkit.streaming.jobs import read_payout_table, start_kpi_progress, start_payout_merge
+from campaignkit.streaming.jobs import PAYOUT_MERGE_SCHEMA, by_creator, read_payout_table, start_kpi_progress, start_payout_merge
 from campaignkit.plans.payout import build_payout
 
 ACC = (
@@ -94,18 +93,23 @@ def test_kpi_stream_restarts_without_double_counting(spark, data_root, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_payout_merge_over_two_landings(spark, data_root, scratch, buckets):
+def test_payouts_grown_from_ten_rows_equal_the_report(spark, data_root, scratch):
     root = f"{data_root}/sf0.01"
     subs = spark.read.parquet(f"{root}/submissions.parquet")
     accounts = spark.read.parquet(f"{root}/accounts.parquet")
     roster = spark.read.parquet(f"{root}/roster.parquet")
-    early, late = subs.where("row_id % 3 <> 0"), subs.where("row_id % 3 = 0")
+    ten = [r.row_id for r in subs.orderBy("row_id").limit(10).collect()]
+    first, last = F.col("row_id").isin(ten), F.col("row_id") % 500 == 3
     landing, checkpoint, table = (os.path.join(scratch, x) for x in ("landing", "ck", "table"))
-    for part in (early, late):
+    payouts, seen = by_creator(f"{table}/payouts", PAYOUT_MERGE_SCHEMA), []
+    for part in (subs.where(first), subs.where(~first & ~last), subs.where(~first & last)):
         _land(spark, part, landing, "subs")
         stream = spark.readStream.schema(subs.schema).parquet(os.path.join(landing, "subs"))
-        start_payout_merge(spark, stream, accounts, roster, checkpoint, table, buckets=buckets)
+        start_payout_merge(spark, stream, accounts, roster, checkpoint, table, bucket_rows=200)
+        seen.append({r.bucket: r.written for r in payouts.buckets(spark)})
+    assert [len(s) for s in seen[:1]] == [1] and len(seen[1]) > 8
+    # The last few posts leave buckets without their creators as they were.
+    assert any(written == 2 for written in seen[2].values()) and any(written == 3 for written in seen[2].values())
     cols = ["row_id", "campaign", "nickname", "row_number", "base_reward", "amount_of_reward", "remark", "cloud_name"]
     got = sorted(map(tuple, read_payout_table(spark, table).select(*cols).collect()), key=str)
     want = sorted(map(tuple, build_payout(subs, accounts, roster).select(*cols).collect()), key=str)
@@ -118,7 +122,7 @@ SNAP = "url string, fetched_at timestamp_ntz, fetch_status string, html string"
 def test_note_metrics_stream_ignores_older_fetches(spark, scratch):
     import datetime as dt
 
-    from campaignkit.streaming.jobs import start_note_metrics
+    from campaignkit.streaming.jobs import note_metrics_table, start_note_metrics
 
     def page(title, likes):
         # made-up note page for the test
@@ -134,13 +138,13 @@ def test_note_metrics_stream_ignores_older_fetches(spark, scratch):
         _land(spark, part, landing, "snapshots")
         stream = spark.readStream.schema(newer.schema).parquet(os.path.join(landing, "snapshots"))
         start_note_metrics(spark, stream, checkpoint, table)
-    rows = read_current(spark, table).collect()
+    rows = note_metrics_table(table).read(spark).collect()
     assert [(r.note_id, r.title, r.likes) for r in rows] == [("a" * 24, "new", "9")]
 
 
 def test_response_stream_accepts_late_rows(spark, scratch):
     from campaignkit.operators.responses import validate_attempts
-    from campaignkit.streaming.jobs import start_response_ingest
+    from campaignkit.streaming.jobs import pages_table, quarantine_table, start_response_ingest
     from tests.test_responses import _responses
 
     responses = _responses(spark)
@@ -150,10 +154,10 @@ def test_response_stream_accepts_late_rows(spark, scratch):
         _land(spark, part, landing, "responses")
         stream = spark.readStream.schema(responses.schema).parquet(os.path.join(landing, "responses"))
         start_response_ingest(spark, stream, checkpoint, pages, quarantine)
-    got = sorted((r.request_id, r.page_num, r.attempt) for r in read_current(spark, pages).collect())
+    got = sorted((r.request_id, r.page_num, r.attempt) for r in pages_table(pages).read(spark).collect())
     want = sorted((r.request_id, r.page_num, r.attempt) for r in validate_attempts(responses).where("chosen").collect())
     assert got == want
-    rejected = {(r.request_id, r.page_num, r.attempt) for r in read_current(spark, quarantine).collect()}
+    rejected = {(r.request_id, r.page_num, r.attempt) for r in quarantine_table(quarantine).read(spark).collect()}
     assert rejected == {(r.request_id, r.page_num, r.attempt) for r in validate_attempts(responses).where("not valid").collect()}
 
 
