@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignkit.session import work_path
 from campaignkit.sources.sheets import decoded_records, read_sheet_records
+from campaignkit.sources.snapshots import committed_versions, version_path, write_next
 from campaignkit.sources.tables import read_table
 
 # Submission form: header -> column, in form order (13 headers; metrics appear twice).
@@ -162,14 +164,40 @@ def files_with_missing_headers(records: DataFrame, kind: str) -> DataFrame:
     return files.where((F.col("kind") == kind) & (F.size("missing") > 0)).select("path", "missing")
 
 
+def file_problems(records: DataFrame) -> DataFrame:
+    """``path, kind, problem, missing`` of every file that gives no rows: unreadable, or without some headers."""
+    files, _ = classified(records)
+    unreadable = records.where(F.col("line") == -1).select("path", F.lit("unreadable").alias("problem"))
+    checked = files.join(unreadable, "path", "left").select(
+        "path", "kind", F.coalesce("problem", F.when(F.size("missing") > 0, "missing headers")).alias("problem"), "missing"
+    )
+    return checked.where("problem is not null")
+
+
+def append_once(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append the rows of files that the lasting ``table`` doesn't hold yet; returns all its rows.
+
+    A run adds one numbered part; running again on the same files adds nothing.
+    """
+    parts = [version_path(table, v) for v in committed_versions(spark, table)]
+    if parts:
+        known = spark.read.parquet(*parts).select("path").distinct()
+        rows = rows.join(known, "path", "left_anti")
+    if not parts or not rows.isEmpty():
+        parts.append(version_path(table, write_next(spark, table, rows)))
+    return spark.read.parquet(*parts)
+
+
 def submission_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every uploaded submission form as one table under English column names."""
-    return ingest(decoded_records(read_table(spark, root, "sheet_files")), "submissions")
+    """Every submission form uploaded so far, appended to one lasting table under English column names."""
+    rows = ingest(decoded_records(read_table(spark, root, "sheet_files")), "submissions")
+    return append_once(spark, rows, work_path(spark, "submission_sheets", root))
 
 
 def account_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every uploaded payee registration file as one account table."""
-    return ingest(decoded_records(read_table(spark, root, "sheet_files")), "accounts")
+    """Every payee registration file uploaded so far, appended to one lasting account table."""
+    rows = ingest(decoded_records(read_table(spark, root, "sheet_files")), "accounts")
+    return append_once(spark, rows, work_path(spark, "account_sheets", root))
 
 
 def roster_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Rows of usable files are appended to lasting tables, each file once, and the posts are priced
 from those tables. Optional files may be missing: without registrations nobody has a payee, and
-without a roster everybody counts as an agency member.
+as long as no roster has ever landed everybody counts as an agency member. Files that can't be used
+are listed, and every campaign gets its payout sheet.
 """
 
 from __future__ import annotations
@@ -11,40 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignkit.operators.ranking import with_source_order
+from campaignkit.plans.exports import PAYOUT_LABELS
 from campaignkit.plans.payout import ACCOUNT_COLUMNS, SUBMISSION_COLUMNS, build_payout
-from campaignkit.plans.sheets import classified, ingest
+from campaignkit.plans.sheets import append_once, classified, file_problems, ingest
 from campaignkit.session import work_path
 from campaignkit.sources.sheets import decoded_records
-from campaignkit.sources.snapshots import committed_versions, version_path, write_next
+from campaignkit.sources.sinks import write_workbooks
+from campaignkit.sources.snapshots import write_next
 from campaignkit.sources.tables import read_table
 
 PAYEE_COLUMNS = ["cloud_name", "cloud_phone", "cloud_bank_number", "cloud_id_number"]
 
 
-def append_files(spark: SparkSession, records: DataFrame, kind: str, table: str) -> DataFrame:
-    """Append the rows of usable files of one kind that ``table`` doesn't hold yet; returns all its rows.
-
-    A run adds one numbered part; running again on the same files adds nothing.
-    """
-    rows = ingest(records, kind)
-    parts = [version_path(table, v) for v in committed_versions(spark, table)]
-    if parts:
-        known = spark.read.parquet(*parts).select("path").distinct()
-        rows = rows.join(known, "path", "left_anti")
-    if not parts or not rows.isEmpty():
-        parts.append(version_path(table, write_next(spark, table, rows)))
-    return spark.read.parquet(*parts)
+def export_payouts(payouts: DataFrame, folder: str) -> DataFrame:
+    """One payout sheet per campaign, in the order of its forms; returns campaign, file, rows."""
+    return write_workbooks(payouts, "campaign", folder, PAYOUT_LABELS, ["path", "row_no"], prefix="payout")
 
 
 def payout_from_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Payouts of every uploaded form row; a form's campaign is the folder that holds it."""
+    """Payouts of every uploaded form row; a form's campaign is the folder that holds it.
+
+    The job's folder also gets the payout ``sheets`` and the ``problems`` of this run's files.
+    """
     folder = work_path(spark, "payout_from_uploads", root)
     records = decoded_records(read_table(spark, root, "sheet_files"))
-    forms = append_files(spark, records, "submissions", f"{folder}/submissions")
-    accounts = append_files(spark, records, "accounts", f"{folder}/accounts")
-    roster = append_files(spark, records, "roster", f"{folder}/roster")
+    forms, accounts, roster = (
+        append_once(spark, ingest(records, kind), f"{folder}/{kind}") for kind in ("submissions", "accounts", "roster")
+    )
+    write_next(spark, f"{folder}/problems", file_problems(records))
+    # A roster may have no rows, so the files themselves are remembered: one that has left the uploads still counts.
     files, _ = classified(records)
-    has_roster = not files.where((F.col("kind") == "roster") & (F.size("missing") == 0)).isEmpty()
+    usable = files.where((F.col("kind") == "roster") & (F.size("missing") == 0)).select("path")
+    has_roster = not append_once(spark, usable, f"{folder}/roster_files").isEmpty()
 
     placed = with_source_order(forms, [("path", True), ("row_no", True)], "row_id")
     campaign = F.regexp_extract("path", r"([^/]*)/[^/]*$", 1)
@@ -52,7 +51,9 @@ def payout_from_uploads(spark: SparkSession, root: str) -> DataFrame:
     posts = placed.withColumn("campaign", F.hex(campaign)).select(*SUBMISSION_COLUMNS)
     priced = build_payout(posts, accounts.select(*ACCOUNT_COLUMNS), roster if has_roster else None)
     source = placed.select("row_id", "path", "row_no", campaign.alias("folder"))
-    return priced.join(source, "row_id").select(
+    payouts = priced.join(source, "row_id").select(
         "path", "row_no", F.col("folder").alias("campaign"), "nickname", "fans", "note_url", "like_number", "row_number", "is_mcn",
         "base_reward", "amount_of_reward", "remark", *PAYEE_COLUMNS,
-    )
+    ).checkpoint(eager=True)
+    export_payouts(payouts, f"{folder}/sheets")
+    return payouts

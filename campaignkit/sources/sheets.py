@@ -140,11 +140,13 @@ def workbook_records(content: bytes):
 def file_records(path: str, content: bytes | None):
     """``(format, encoding, line, cells)`` for every record of one uploaded file.
 
-    Line 0 is a marker row (cells null) so that every file appears, even an empty one.
+    Line 0 is a marker row (cells null) so that every file appears, even an empty one. A file that
+    can't be read has another marker, line -1, and no records.
     """
     fmt = file_format(path)
     if content is None or fmt is None:
         yield fmt, None, 0, None
+        yield fmt, None, -1, None
         return
     if fmt == "csv":
         text, enc = decode_text(content)
@@ -156,6 +158,7 @@ def file_records(path: str, content: bytes | None):
         try:
             records = list(workbook_records(content))
         except (zipfile.BadZipFile, zlib.error, KeyError, IndexError, AttributeError, ElementTree.ParseError, ValueError):
+            yield fmt, None, -1, None
             return
         for line, cells in records:
             yield fmt, None, line, cells

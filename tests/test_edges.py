@@ -12,9 +12,10 @@ from campaignkit.operators.clusters import connected_accounts
 from campaignkit.operators.components import connected_components
 from campaignkit.operators.responses import is_json_object
 from campaignkit.plans import orders, pages, payout, payout_reviews, sheets, uploads
+from campaignkit.session import work_path
 from campaignkit.sources.sheets import read_sheet_records, workbook_records
 from campaignkit.sources.sinks import write_workbooks
-from campaignkit.streaming import jobs
+from campaignkit.sources.snapshots import read_current
 from tests.reference import rows
 
 
@@ -169,6 +170,28 @@ def test_uploads_are_priced_and_appended_once(spark, scratch):
         assert sorted((r.campaign, r.row_no, r.row_number, r.is_mcn, r.base_reward, r.amount_of_reward, r.cloud_name) for r in got) == want
 
 
+def test_a_roster_that_left_the_uploads_still_counts(spark, scratch):
+    # Made-up form row and an agency roster without members.
+    headers = [(h.removesuffix("_1"), c) for h, c in sheets.SUBMISSION_HEADERS]
+    row = ["s", "2024-01-01", "ann", "6", "https://www.example.com/explore/1", 5, 1, 1, "", "", "", "", ""]
+    files = [
+        ("landing/A/submissions_1.csv", _sheet(headers, row)),
+        ("landing/A/roster_1.csv", f"{sheets.ROSTER_NICKNAME_HEADERS[0]}\n".encode()),
+        ("landing/A/accounts_1.xlsx", b"no workbook"),
+        ("landing/A/notes_1.txt", b"text"),
+        ("landing/A/accounts_2.csv", b"wrong\n"),
+    ]
+    table = f"{scratch}/sheet_files.parquet"
+    for landed in (files, [*files[:1], *files[2:]]):
+        spark.createDataFrame(landed, "path string, content binary").write.mode("overwrite").parquet(table)
+        paid = uploads.payout_from_uploads(spark, scratch).collect()
+        assert [(r.campaign, r.is_mcn, r.base_reward) for r in paid] == [("A", 0, 100)]
+    folder = work_path(spark, "payout_from_uploads", scratch)
+    problems = {os.path.basename(r.path): r.problem for r in read_current(spark, f"{folder}/problems").collect()}
+    assert problems == {"accounts_1.xlsx": "unreadable", "notes_1.txt": "unreadable", "accounts_2.csv": "missing headers"}
+    assert [os.path.basename(f) for f in glob.glob(f"{folder.removeprefix('file:')}/sheets/*")] == ["payout_A.xlsx"]
+
+
 def test_one_walk_per_creator(spark):
     at = [(f"{scheme}://www.example.com/user/profile/u1", day, pos) for scheme, day in (("http", 1), ("https", 2)) for pos in (0, 1)]
     walked = spark.createDataFrame([(u, u, d, p) for u, d, p in at], "page_key string, url string, fetched_at int, pos int")
