@@ -112,16 +112,8 @@ def _records(endpoint: Column, env: Column) -> Column:
     return F.when(endpoint == "search", env["data"]["kols"]).otherwise(env["data"]["list"])
 
 
-def request_pages(responses: DataFrame) -> DataFrame:
-    """One row per request: its endpoint and the summary of each page's chosen attempt.
-
-    Every attempt is judged once and reduced to a few numbers (records on the page, the
-    totals page 1 reports); bodies do not travel further. ``pages`` holds one struct per
-    page that has a valid attempt, bounded by the request's page count.
-    """
-    attempts = responses.select(
-        "request_id", "page_num", "attempt", "endpoint", "http_status", "page_size", "body"
-    )
+def summarised_attempts(attempts: DataFrame) -> DataFrame:
+    """Add ``reason`` and ``summary``: the few numbers of an attempt that the page rules need."""
     checked = validate_row(attempts)
     env = _envelope(F.col("body"))
     summary = F.struct(
@@ -134,9 +126,22 @@ def request_pages(responses: DataFrame) -> DataFrame:
         env["data"]["total"].alias("total"),
         env["data"]["totalPage"].alias("total_page"),
     )
-    per_page = checked.groupBy("request_id", "page_num").agg(
+    return checked.withColumn("summary", summary)
+
+
+def request_pages(responses: DataFrame) -> DataFrame:
+    """One row per request: its endpoint and the summary of each page's chosen attempt.
+
+    Every attempt is judged once and reduced to a few numbers (records on the page, the
+    totals page 1 reports); bodies do not travel further. ``pages`` holds one struct per
+    page that has a valid attempt, bounded by the request's page count.
+    """
+    attempts = responses.select(
+        "request_id", "page_num", "attempt", "endpoint", "http_status", "page_size", "body"
+    )
+    per_page = summarised_attempts(attempts).groupBy("request_id", "page_num").agg(
         F.first("endpoint").alias("endpoint"),
-        F.min_by(summary, F.when(F.col("reason").isNull(), F.col("attempt"))).alias("chosen"),
+        F.min_by("summary", F.when(F.col("reason").isNull(), F.col("attempt"))).alias("chosen"),
     )
     return per_page.groupBy("request_id").agg(
         F.first("endpoint").alias("endpoint"),
@@ -188,7 +193,12 @@ def kept_pages(responses: DataFrame) -> DataFrame:
 
 def page_coverage(responses: DataFrame) -> DataFrame:
     """Per request: pages the API said exist, pages kept, pages missing, records, completeness."""
-    limits = page_limits(request_pages(responses))
+    return coverage(request_pages(responses))
+
+
+def coverage(requests: DataFrame) -> DataFrame:
+    """The coverage of requests from the summaries of their pages, as :func:`request_pages` gives them."""
+    limits = page_limits(requests)
     kept_nums = F.transform(F.col("kept"), lambda x: x["page_num"])
     span = F.when(F.col("last_page") >= 2, F.sequence(F.lit(2), F.col("last_page"))).otherwise(
         F.array().cast("array<int>")
@@ -316,6 +326,9 @@ SELECT request_id, page_num, fetched_at, unnest(range(len(l))) AS pos, unnest(l)
 
 def refetch_list(responses: DataFrame) -> DataFrame:
     """Incomplete requests with the pages to fetch again (page 1 when it never arrived valid)."""
-    cov = page_coverage(responses).where(~F.col("complete"))
+    return pages_to_fetch(page_coverage(responses))
+
+
+def pages_to_fetch(covered: DataFrame) -> DataFrame:
     pages = F.when(F.col("expected_pages").isNull(), F.array(F.lit(1))).otherwise(F.col("missing_pages"))
-    return cov.select("request_id", "endpoint", pages.alias("pages_to_fetch"))
+    return covered.where(~F.col("complete")).select("request_id", "endpoint", pages.alias("pages_to_fetch"))
