@@ -1,7 +1,7 @@
 """Stored web pages: note metrics, authors, profile feeds and each creator's recent posts.
 
-Snapshots are parsed once per job (``operators.html``); the facts are then joined the way a
-reviewer would read the site: a note link to its latest usable snapshot, a note to its
+Snapshots are parsed once (``operators.html``), for the reports over link lists once ever: their
+facts are kept in a lasting table. The facts are then joined the way a reviewer would read the site: a note link to its latest usable snapshot, a note to its
 author's profile page, a profile to the notes in its feed.
 
 A page's identity is its *page key*: the URL without query string and trailing slashes.
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from campaignkit.functions.followers import with_follower_wan
 from campaignkit.functions.text import clean_count, contains_any, explore_note_id, page_key, profile_user_id, url_tail, utrim
-from campaignkit.operators.html import parse_pages
+from campaignkit.operators.html import FACT_FIELDS, parse_pages
 from campaignkit.operators.responses import is_json_object
 from campaignkit.plans.links import scan_links
-from campaignkit.session import checkpoint_root
+from campaignkit.session import checkpoint_root, work_path
+from campaignkit.sources.growing import GrowingTable
 from campaignkit.sources.tables import read_table
 
 # Titles the note report shows for pages without usable content.
@@ -268,7 +269,7 @@ MAX_BROADCAST_FETCHES = 1_000_000
 
 
 def usable_fetches(snapshots: DataFrame, wanted: DataFrame, identity: Column) -> DataFrame:
-    """Snapshots of the ``wanted`` pages (column ``page``) that a report can resolve to.
+    """``url, fetched_at`` of the ``wanted`` pages' (column ``page``) snapshots that a report can resolve to.
 
     ``identity`` is what ``wanted`` names a snapshot's page by. Only the latest fetch and the
     latest usable one of a page can count, which its URL, time and status tell: no page needs
@@ -283,10 +284,28 @@ def usable_fetches(snapshots: DataFrame, wanted: DataFrame, identity: Column) ->
         .agg(F.array(F.max(fetch), F.max(F.when(F.col("fetch_status") == "ok", fetch))).alias("fetches"))
     )
     chosen = latest.select(F.explode(F.array_compact("fetches")).alias("f")).select("f.url", "f.fetched_at").distinct()
-    chosen = chosen.checkpoint(eager=True)
-    if chosen.count() <= MAX_BROADCAST_FETCHES:
-        chosen = F.broadcast(chosen)
-    return snapshots.join(chosen, ["url", "fetched_at"], "left_semi")
+    return chosen.checkpoint(eager=True)
+
+
+def page_facts_table(spark: SparkSession, root: str) -> GrowingTable:
+    """The lasting table of all pages that any report over ``root`` has parsed."""
+    facts = [f for f in FACT_FIELDS if not f.startswith("state_script ")]
+    schema = ", ".join(["url string, fetched_at timestamp_ntz, fetch_status string", *facts, "page_key string, state string"])
+    return GrowingTable(work_path(spark, "page_facts", root), schema, ("url",), ("fetched_at",), bucket_rows=100_000)
+
+
+def parsed_once(facts: GrowingTable, snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The page table of the ``chosen`` fetches; only those that ``facts`` doesn't hold yet are read and parsed.
+
+    A fetch is known by its URL and time. One report at a time may add to ``facts``.
+    """
+    spark, fetch = snapshots.sparkSession, ["url", "fetched_at"]
+    new = chosen.join(facts.read(spark, of=chosen).select(*fetch), fetch, "left_anti").checkpoint(eager=True)
+    if count := new.count():
+        few = F.broadcast(new) if count <= MAX_BROADCAST_FETCHES else new
+        parsed = page_table(snapshots.join(few, fetch, "left_semi"))
+        facts.rewrite(spark, new, lambda held: held.unionByName(parsed.select(*held.columns)))
+    return facts.read(spark, of=chosen).join(chosen, fetch, "left_semi")
 
 
 def _note_id(url: Column) -> Column:
@@ -345,20 +364,26 @@ def note_metrics(links: DataFrame, pages: DataFrame, with_authors: bool) -> Data
 def note_metrics_report(spark: SparkSession, root: str) -> DataFrame:
     """One metrics row per note link in the uploaded lists, authors switched off."""
     links = scan_links(read_table(spark, root, "link_lines"))
-    return note_metrics(links, _listed_pages(read_table(spark, root, "snapshots"), links, NOTE_PART), with_authors=False)
+    return note_metrics(links, _listed_pages(spark, root, links, NOTE_PART), with_authors=False)
+
+
+def _pages_of(spark: SparkSession, root: str, wanted: DataFrame, identity: Column) -> DataFrame:
+    """The parsed pages that a report over ``wanted`` can resolve to."""
+    snapshots = read_table(spark, root, "snapshots")
+    return parsed_once(page_facts_table(spark, root), snapshots, usable_fetches(snapshots, wanted, identity))
 
 
-def _listed_pages(snapshots: DataFrame, links: DataFrame, kind: str) -> DataFrame:
+def _listed_pages(spark: SparkSession, root: str, links: DataFrame, kind: str) -> DataFrame:
     listed = links.where(F.col("url").contains(kind)).select(page_key("url").alias("page"))
-    return page_table(usable_fetches(snapshots, listed, page_key("url")), materialize=True)
+    return _pages_of(spark, root, listed, page_key("url"))
 
 
 def note_metrics_with_authors(spark: SparkSession, root: str) -> DataFrame:
     """The note metrics report with each note's author from the author's stored profile page."""
-    snapshots, links = read_table(spark, root, "snapshots"), scan_links(read_table(spark, root, "link_lines"))
-    notes = _listed_pages(snapshots, links, NOTE_PART)
+    links = scan_links(read_table(spark, root, "link_lines"))
+    notes = _listed_pages(spark, root, links, NOTE_PART)
     authors = author_links(notes).where(F.col("profile_url").isNotNull()).select(F.col("profile_url").alias("page"))
-    profile_pages = page_table(usable_fetches(snapshots, authors, page_key("url")), materialize=True)
+    profile_pages = _pages_of(spark, root, authors, page_key("url"))
     return note_metrics(links, notes.unionByName(profile_pages).dropDuplicates(["url", "fetched_at"]), with_authors=True)
 
 
@@ -415,10 +440,10 @@ def feed_walk(
 
 
 def _walk(spark: SparkSession, root: str, start: dt.datetime):
-    snapshots, links = read_table(spark, root, "snapshots"), scan_links(read_table(spark, root, "link_lines"))
-    listed = _listed_pages(snapshots, links, PROFILE_PART)
+    links = scan_links(read_table(spark, root, "link_lines"))
+    listed = _listed_pages(spark, root, links, PROFILE_PART)
     notes = feeds(listed).select(F.col("note_id").alias("page"))
-    note_pages = page_table(usable_fetches(snapshots, notes, _note_id(F.col("url"))), materialize=True)
+    note_pages = _pages_of(spark, root, notes, _note_id(F.col("url")))
     pages = listed.unionByName(note_pages).dropDuplicates(["url", "fetched_at"])
     walked, prof_lines = feed_walk(links, pages, start)
     return pages, walked, prof_lines

@@ -160,3 +160,18 @@ def test_authors(spark, root):
     assert got[1].author_user_id == uid(1) and got[1].profile_url == f"{HOST}/user/profile/{uid(1)}"
     assert (got[1].author_name, got[1].author_id, got[1].author_followers) == ("n1", "r1", "3341")
     assert got[4].author_name == "N/A" and got[4].profile_url == "N/A"
+
+
+def test_a_page_is_parsed_only_once(spark, scratch):
+    note, later = f"{HOST}/explore/{nid(1)}", f"{HOST}/explore/{nid(2)}"
+    lines = [("notes.txt", 1, note), ("notes.txt", 2, later)]
+    spark.createDataFrame(lines, LINES).write.parquet(f"{scratch}/link_lines.parquet")
+    first = [(note, T0, "ok", note_html(nid(1), "first"))]
+    # Pages parsed before are replaced by junk here: a second parse would show.
+    then = [(note, T0, "ok", "junk"), (later, T0, "ok", note_html(nid(2), "second"))]
+    titles = []
+    for snaps in (first, then, then):
+        spark.createDataFrame(snaps, SNAP).write.mode("overwrite").parquet(f"{scratch}/snapshots.parquet")
+        titles.append([r.title for r in pages.note_metrics_report(spark, scratch).orderBy("line_no").collect()])
+    assert titles == [["first", pages.TITLE_UNREACHABLE], ["first", "second"], ["first", "second"]]
+    assert pages.page_facts_table(spark, scratch).read(spark).count() == 2
