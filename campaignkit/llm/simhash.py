@@ -3,7 +3,8 @@
 Two fingerprints that differ in at most four bits agree in at least four of their eight bytes.
 The byte-position index uses that count as its filter: it is keyed by the smallest family of
 byte triples of which every four agreeing positions hold one (Turan's bound, 20 triples), so a
-pair meets in a bucket only when it agrees in three bytes, and is then verified on all bits.
+pair meets in a bucket only when it agrees in three bytes. There the bytes it shares are tallied,
+and pairs that reach the count are verified on all bits.
 
 Buckets never emit their pairs. A breadth-first search inside a bucket visits each fingerprint
 once and returns links that span its groups, at most one per member. Buckets over a fixed size
@@ -82,6 +83,18 @@ def with_fingerprints(docs: DataFrame, words_per_shingle: int, keep: list[str])
     return with_results(docs, "fingerprint long", lambda: compute, keep)
 
 
+def near_ones(members: np.ndarray, one: np.uint64, max_bits: int) -> np.ndarray:
+    """Which fingerprints are at most ``max_bits`` from ``one``.
+
+    Each differing bit spoils one byte at most, so only those that share the other bytes are verified.
+    """
+    gaps = members ^ one
+    shared = 8 - np.count_nonzero(gaps.view(np.uint8).reshape(-1, 8), axis=1)
+    near = shared >= 8 - max_bits
+    near[near] = np.bitwise_count(gaps[near]) <= max_bits
+    return near
+
+
 def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links between distinct fingerprints at most ``max_bits`` apart that join all such groups."""
     links = []
@@ -90,7 +103,7 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             one = frontier.pop()
-            near = np.bitwise_count(rest ^ one) <= max_bits
+            near = near_ones(rest, one, max_bits)
             if near.any():
                 found = rest[near]
                 links.extend(zip(repeat(int(one)), found.tolist()))
@@ -187,10 +200,11 @@ def near_duplicate_groups(
     part but never name a group; a group of only such rows has a null component_id.
     """
     prints = saved(with_fingerprints(docs.select("doc_id", "text"), words_per_shingle, ["doc_id"]))
-    # Smallest id per group, then back to its fingerprints.
-    rooted = _rooted(prints, F.col("doc_id"), max_bits)
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = rooted.join(named, "root").select("fingerprint", "component_id")
+    # Smallest id per group of several fingerprints, then back to these; all others have their own.
+    rooted = saved(_rooted(prints, F.col("doc_id"), max_bits))
+    named = rooted.groupBy("root").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("members"))
+    named = small_side(saved(named.where("members > 1").drop("members")))
+    classes = rooted.join(named, "root", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
