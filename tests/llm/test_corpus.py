@@ -1,12 +1,13 @@
 """The corpus pipeline and the reports over landed tables."""
 
 import random
+from functools import partial
 
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from campaignkit.llm import decontamination, mixing, nearest, pseudonyms, quality, secret_scan, simhash, token_lengths, toxicity
+from campaignkit.llm import decontamination, licenses, mixing, nearest, pseudonyms, quality, secret_scan, simhash, token_lengths, toxicity
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -28,7 +29,7 @@ def test_every_stage_bears_odd_and_empty_tables(spark, scratch, rows):
 
 @pytest.mark.parametrize(
     "report",
-    [pseudonyms.pseudonyms_report, secret_scan.secrets_report, decontamination.contamination_report, quality.quality_report, simhash.near_duplicates_report, toxicity.toxicity_report],
+    [partial(pseudonyms.pseudonyms_report, key="made-up key"), licenses.licenses_report, secret_scan.secrets_report, decontamination.contamination_report, quality.quality_report, simhash.near_duplicates_report, toxicity.toxicity_report],
 )
 def test_reports_have_a_row_for_every_document(spark, odd, report):
     docs = spark.read.parquet(f"{odd}/documents.parquet").count()
