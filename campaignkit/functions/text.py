@@ -74,6 +74,18 @@ def clean_count(col: Column | str) -> Column:
     return F.coalesce(as_long, F.lit(0).cast("bigint"))
 
 
+def count_with_unit(col: Column | str) -> Column:
+    """Typed-in counts with their unit: '1.2万', '1.2w' and '12,000' are 12000, '3千' and '3k' are 3000.
+
+    Text that is no number with at most one such unit is read as by :func:`clean_count`.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = F.lower(F.regexp_replace(ascii_digits(c), WS_CLASS[:-1] + ",，+]", ""))
+    number = F.regexp_extract(text, r"^([0-9]+(?:\.[0-9]+)?)[万w千k]?$", 1).try_cast("decimal(28,6)")
+    unit = F.when(text.rlike("[万w]$"), 10_000).when(text.rlike("[千k]$"), 1_000).otherwise(1)
+    return F.coalesce(F.floor(number * unit).try_cast("bigint"), clean_count(c))
+
+
 def first_url(col: Column | str) -> Column:
     """First http(s):// link in a line, up to the next white space; null when there is none."""
     c = F.col(col) if isinstance(col, str) else col

@@ -16,7 +16,7 @@ can earn a viral bonus by likes. The plan is one lazy DataFrame:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,14 +102,14 @@ def kept_submissions(submissions: DataFrame) -> DataFrame:
     return sub.select(*[utrim(c).alias(c) if c in strings else F.col(c) for c in SUBMISSION_COLUMNS])
 
 
-def ranked_posts(kept: DataFrame) -> DataFrame:
+def ranked_posts(kept: DataFrame, count: Callable[[str], Column] = clean_count) -> DataFrame:
     """Cleaned counts and the rank of each post within (campaign, nickname) by likes."""
     cleaned = with_follower_wan(kept, "fans", "_fans").select(
         *[c for c in SUBMISSION_COLUMNS if c not in ("fans", "like_number", "collect", "comment")],
         F.col("_fans.wan").alias("fans"),
-        clean_count("like_number").alias("like_number"),
-        clean_count("collect").alias("collect"),
-        clean_count("comment").alias("comment"),
+        count("like_number").alias("like_number"),
+        count("collect").alias("collect"),
+        count("comment").alias("comment"),
     )
     return group_row_number(
         cleaned, ["campaign", "nickname"], [("like_number", False), ("row_id", True)], "row_number", id_col="row_id"
@@ -165,9 +165,14 @@ def build_payout(
     roster: DataFrame | None,
     price_mode: str = "both",
     rules: PriceRules = CURRENT_RULES,
+    count: Callable[[str], Column] = clean_count,
 ) -> DataFrame:
-    """The 24-column payout sheet from the three input sheets (unordered)."""
-    ranked = ranked_posts(kept_submissions(submissions))
+    """The 24-column payout sheet from the three input sheets (unordered).
+
+    ``count`` reads likes, saves and comments; ``functions.text.count_with_unit`` takes '1.2万'
+    for 12,000, which the default reads as 0.
+    """
+    ranked = ranked_posts(kept_submissions(submissions), count)
     return price_posts(matched_posts(ranked, accounts, roster), price_mode, rules)
 
 
@@ -179,9 +184,11 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
     )
 
 
-def payout_report(spark: SparkSession, root: str, price_mode: str = "both") -> DataFrame:
+def payout_report(
+    spark: SparkSession, root: str, price_mode: str = "both", count: Callable[[str], Column] = clean_count
+) -> DataFrame:
     """Per-post payouts for every campaign, with payee account and agency flag."""
-    return build_payout(*_inputs(spark, root), price_mode=price_mode)
+    return build_payout(*_inputs(spark, root), price_mode=price_mode, count=count)
 
 
 def payout_report_internal(spark: SparkSession, root: str) -> DataFrame:

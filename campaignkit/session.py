@@ -75,3 +75,11 @@ def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/campaignkit/{job}/{digest}"
+
+
+def keep_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a key: its last value counts.
+
+    Without this setting such an object can't be parsed as a whole and would be left out.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -6,7 +6,7 @@ once inside ``mapInArrow``: the encoding is chosen by strict trial decoding, CSV
 through Python's ``csv`` module, and workbooks are read with ``zipfile`` and ``xml.etree``.
 The result is one row per record with its cells as ``array<string>``; header matching and
 column mapping then happen in Spark. A file is the unit of work: one task decodes it whole,
-and a sheet holds at most 1,048,576 rows.
+and a sheet holds at most 1,048,576 rows. Large CSV files on storage are read by ``sources.large_csv``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import zlib
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Encodings tried in order for CSV files; the first that decodes the whole file wins, and a
 # file none of them decodes is read as UTF-8 with U+FFFD for invalid bytes.
@@ -37,7 +37,7 @@ ROWS_PER_BATCH = 10_000
 
 def file_format(path: str) -> str | None:
     low = path.lower()
-    if low.endswith(".xlsx"):
+    if low.endswith((".xlsx", ".xlsm")):  # the latter may also hold macros, which are ignored
         return "xlsx"
     if low.endswith(".csv"):
         return "csv"
@@ -205,10 +205,11 @@ def decoded_records(sheet_files: DataFrame) -> DataFrame:
     return read_sheet_records(sheet_files).checkpoint(eager=True)
 
 
-def read_upload_folder(spark, path: str, pattern: str = "*") -> DataFrame:
+def read_upload_folder(spark, path: str, pattern: str = "*", keep: Column | None = None) -> DataFrame:
     """Uploaded files under ``path`` (recursively, names matching ``pattern``) as
     ``path, modified_at, content`` — the same shape as a landed table of uploads, ready for
     ``read_sheet_records``. Spark's ``binaryFile`` source lists and reads the files in parallel.
+    ``keep`` may choose files by their ``path``, ``length`` and ``modificationTime``.
     """
     from pyspark.sql import functions as F
 
@@ -218,6 +219,8 @@ def read_upload_folder(spark, path: str, pattern: str = "*") -> DataFrame:
         .option("pathGlobFilter", pattern)
         .load(path)
     )
+    if keep is not None:
+        files = files.where(keep)
     return files.select(
         "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content"
     )

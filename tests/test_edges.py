@@ -1,5 +1,6 @@
 """Odd inputs with results written out by hand: broken files, JSON that isn't one object, clashing keys, hot names."""
 
+import csv
 import glob
 import os
 import random
@@ -7,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from campaignkit.functions.text import count_with_unit
 from campaignkit.functions.times import parse_form_time
 from campaignkit.operators.clusters import connected_accounts
 from campaignkit.operators.components import connected_components
@@ -68,6 +70,41 @@ def test_every_group_gets_its_own_workbook(spark, scratch):
         assert [cells for _, cells in workbook_records(book.read())] == [["pos", "Text"], ["1", "cell  & <tag>"], ["2", "cell  & <tag>"]]
 
 
+def test_groups_beyond_a_sheet_become_ordered_csv_files(spark, scratch):
+    data = [(c, i, f'row "{i}", {c}') for c, n in (("big/one", 500), (None, 101), ("small", 100)) for i in range(n)]
+    df = spark.createDataFrame(data, "campaign string, pos int, text string").repartition(4)
+    for _ in range(2):  # a second run lists whole files as well
+        report = {r.campaign: r for r in write_workbooks(df, "campaign", scratch, {"text": "Text"}, ["pos"], sheet_rows=100).collect()}
+        assert {c: r.rows for c, r in report.items()} == {"big/one": 500, None: 101, "small": 100}
+        assert report["small"].file.endswith(".xlsx")
+        lines = []
+        for part in sorted(glob.glob(f"{report['big/one'].file}/*.csv")):
+            with open(part, encoding="utf-8-sig", newline="") as file:
+                header, *found = csv.reader(file)
+                assert header == ["pos", "Text"]
+                lines += found
+        assert lines == [[str(i), f'row "{i}", big/one'] for i in range(500)]
+
+
+def test_repeated_json_keys_count_with_their_last_value(spark, monkeypatch):
+    # Deliberately odd records, made up for this test.
+    pages = spark.createDataFrame([("r", 1, 0, '{"noteId": "n", "spend": 1, "spend": "2.5"}'), ("r", 1, 1, '{"noteId": "n", "spend": 1}')], "request_id string, page_num int, pos int, record string")
+    monkeypatch.setattr(orders, "read_table", lambda *_: None)
+    monkeypatch.setattr(orders, "page_records", lambda *_: pages)
+    assert [(r.note_id, r.records, r.spend) for r in orders.heat_spend_by_note(spark, "").collect()] == [("n", 2, 3.5)]
+    assert {(r.key, r.records, tuple(r.types)) for r in orders.heat_record_keys(spark, "").collect()} == {("noteId", 2, ("string",)), ("spend", 2, ("number", "string"))}
+
+
+def test_counts_with_units(spark, small):
+    counts = {"1.2万": 12000, "1.2w": 12000, "１２，０００": 12000, "3K": 3000, "0.5千": 500, "12.0": 12, "1,000 ": 1000, "-5": -5, "": 0, None: 0, "万": 0, "about 7": 7, "9" * 30: 0}
+    df = spark.createDataFrame([(c,) for c in counts], "c string").select("c", count_with_unit("c").alias("n"))
+    assert {r.c: r.n for r in df.collect()} == counts
+    viral = spark.read.parquet(f"{small}/submissions.parquet").where("row_id = 1").withColumn("like_number", F.lit("1.2万"))
+    others = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("accounts", "roster")]
+    assert {r.amount_of_reward for r in payout.build_payout(viral, *others).collect()} == {0}
+    assert {r.amount_of_reward for r in payout.build_payout(viral, *others, count=count_with_unit).collect()} == {300}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = list(range(400))
     random.Random(1).shuffle(chain)
