@@ -4,13 +4,19 @@ All test items go into one automaton over words. A document is streamed through
 every word the automaton knows the longest run of words that ends there and also stands in
 some item. Runs of a full window or more mark their words; items shorter than a window count
 when they occur whole. Stretches without a long enough run of known words are skipped.
+
+Of a test set too large for one automaton, items without any window in a document are put aside
+first: documents look their windows up in a bitmap of all item windows, and what they find there
+is joined with the items.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +26,12 @@ from campaignkit.llm.frames import read, saved, utf8, with_results, with_text
 WINDOW = 13
 # A document is contaminated when at least one word in so many stands in a test item.
 COVERAGE = 20
-# Words of test items held by one automaton. A larger test set is applied part by part.
+# Words of test items held by one automaton. If more items than that occur in documents, they are
+# applied part by part.
 PART_WORDS = 500_000
+# Bits of the bitmap of item windows (64 MB), and how many of them each window sets.
+BITMAP_BITS = 2**29
+BITS_EACH = 3
 
 # Lower case for A-Z, and white space for every ASCII character that is no letter or digit.
 _NORMAL = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
@@ -131,7 +141,64 @@ class ItemAutomaton:
         return spans, names
 
 
-def _parts(items: DataFrame, part_words: int) -> Iterator[list[tuple[str, bytes]]]:
+def window_hashes(words: list[bytes], lengths: set[int]) -> np.ndarray:
+    """Distinct hashes of all runs of words with one of ``lengths``.
+
+    Runs with equal hashes may differ, which costs a needless comparison and loses none.
+    """
+    codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    rolled = np.zeros(len(words), np.uint64)
+    found = [np.zeros(0, np.uint64)]
+    for n in range(1, min(max(lengths, default=0), len(words)) + 1):
+        rolled = rolled[: len(words) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1 :]
+        if n in lengths:
+            mixed = (rolled ^ (rolled >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            found.append(mixed ^ (mixed >> np.uint64(32)))
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
+def _hashed(rows: DataFrame, keep: list[str], hashes) -> DataFrame:
+    """Columns ``keep`` and one row per window hash that ``hashes`` finds in the words of a text."""
+
+    def start():
+        return lambda batch: {"windows": [hashes(words_of(text)) for text in utf8(batch, "text")]}
+
+    return with_results(rows, "windows array<bigint>", start, keep).select(*keep, F.explode("windows").alias("h"))
+
+
+def _occurring(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
+    """The items, told apart by ``row``, that have a window in some document, and perhaps a few others.
+
+    A window's n-th bit is its hash plus n times the upper half of it, within the bitmap.
+    """
+    windows = saved(_hashed(items.select("row", "text"), ["row"], lambda words: window_hashes(words, {min(len(words), window)})))
+    h = F.col("h")
+    high = F.shiftrightunsigned(h, 32)
+    within = F.lit(BITMAP_BITS - 1)
+    bits = F.array(*[(h.bitwiseAND(within) + n * high.bitwiseAND(within)) % BITMAP_BITS + 1 for n in range(BITS_EACH)])
+    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
+    bit = F.col("bit")
+    filled = windows.select(F.explode(bits).alias("bit")).groupBy(F.bitmap_bucket_number(bit).alias("part"))
+    for r in filled.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+        bitmap[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    # Items without a full window are looked for whole, so documents need runs of every length.
+    lengths = set(range(1, window + 1))
+
+    def known(words: list[bytes]) -> np.ndarray:
+        hashes = window_hashes(words, lengths)
+        high = (hashes.view(np.uint64) >> np.uint64(32)).view(np.int64)
+        for n in range(BITS_EACH):
+            at = ((hashes & (BITMAP_BITS - 1)) + n * (high & (BITMAP_BITS - 1))) % BITMAP_BITS
+            hit = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+            hashes, high = hashes[hit], high[hit]
+        return hashes
+
+    found = _hashed(docs.select("text"), [], known).distinct()
+    return items.join(windows.join(found, "h", "left_semi").select("row").distinct(), "row", "left_semi")
+
+
+def _parts(items: DataFrame, docs: DataFrame, window: int, part_words: int) -> Iterator[list[tuple[str, bytes]]]:
     """Test items in parts of bounded size, each fetched by itself."""
     sized = saved(
         items.where("text is not null").select(
@@ -139,9 +206,13 @@ def _parts(items: DataFrame, part_words: int) -> Iterator[list[tuple[str, bytes]
             F.col("text").cast("binary").alias("text"),
             # At most every other byte begins a word.
             ((F.octet_length("text") + 1) / 2).cast("long").alias("words"),
+            F.monotonically_increasing_id().alias("row"),
         )
     )
     total = sized.agg(F.sum("words")).first()[0] or 0
+    if total > part_words:
+        sized = saved(_occurring(sized, docs, window))
+        total = sized.agg(F.sum("words")).first()[0] or 0
     if total <= part_words:
         yield [(r.item_id, bytes(r.text)) for r in sized.collect()]
         return
@@ -191,7 +262,7 @@ def match_items(
     id count as one item. ``keep`` must not hold any of the new names.
     """
     source, carried = docs, list(dict.fromkeys([*keep, "text"]))
-    for n, part in enumerate(_parts(items, part_words)):
+    for n, part in enumerate(_parts(items, docs, window, part_words)):
         shared = docs.sparkSession.sparkContext.broadcast(part)
 
         def start(shared=shared, first=n == 0):
