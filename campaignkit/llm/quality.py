@@ -1,6 +1,7 @@
 """Quality of documents from their own text and from the sites they come from.
 
-A small logistic model reads a document's form: repetition, symbols, capitals, word lengths.
+A small logistic model reads a document's form, such as repetition, symbols, capitals and word
+lengths, and its words: how much more often each is used in good documents than in bad ones.
 Sites are judged by the evidence of all their documents, in two levels such as host and path.
 Empirical Bayes sets how much to trust a site: one with few documents is drawn towards the
 level above it, and that one towards the whole corpus, the more so the less sites differ.
@@ -9,6 +10,9 @@ A document's own evidence is taken out of its site's before the two are combined
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,8 @@ from campaignkit.llm.frames import read, saved, small_side, utf8, with_results
 _SYMBOLS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 KEEP_FROM = 0.5
+# Words share this many places by their hash; each place has one weight.
+WORD_PLACES = 2**18
 
 
 def form_of(text: bytes) -> list[float]:
@@ -36,13 +42,45 @@ def form_of(text: bytes) -> list[float]:
     return [1.0, symbols / size, capitals / size, repeated / n, float(variety), float(np.log(sum(map(len, words)) / n)), 1 / n]
 
 
-def with_form(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` with ``form``, the numbers of :func:`form_of`; null texts are empty."""
-    return with_results(docs, "form array<double>", lambda: _forms, keep)
+def word_places(text: bytes) -> list[int]:
+    """Places of the distinct words of a UTF-8 text, capitals A-Z as small letters."""
+    return list({zlib.crc32(word) % WORD_PLACES for word in set(text.lower().split())})
+
+
+def _place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, WORD_PLACES + 1), np.int64)  # the last place counts documents
+    for batch in batches:
+        for text, quality in zip(utf8(batch, "text"), batch.column("quality").to_pylist(), strict=True):
+            counts[quality, [*word_places(text), WORD_PLACES]] += 1
+    used = np.flatnonzero(counts.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (used, counts[0, used], counts[1, used])], names=["place", "bad", "good"])
+
+
+def learn_words(labelled: DataFrame) -> np.ndarray:
+    """The weight of every word place: log odds of good documents against bad ones.
+
+    ``labelled`` has columns ``text, quality``. Counts are smoothed by one document of each kind, so
+    rare words weigh little.
+    """
+    bad, good = np.zeros(WORD_PLACES + 1), np.zeros(WORD_PLACES + 1)
+    counts = labelled.select("text", "quality").mapInArrow(_place_counts, "place long, bad long, good long")
+    for r in counts.groupBy("place").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect():
+        bad[r.place], good[r.place] = r.bad, r.good
+    if not bad[-1] or not good[-1]:
+        return np.zeros(WORD_PLACES, np.float32)
+    weights = np.log((good + 1) / (good[-1] + 2)) - np.log((bad + 1) / (bad[-1] + 2))
+    return weights[:-1].astype(np.float32)
 
 
-def _forms(batch: pa.RecordBatch) -> dict[str, list]:
-    return {"form": [form_of(t) for t in utf8(batch, "text")]}
+def with_form(docs: DataFrame, keep: list[str], word_weights: np.ndarray) -> DataFrame:
+    """Columns ``keep`` with ``form``: the numbers of :func:`form_of` and the mean weight of the words."""
+    shared = docs.sparkSession.sparkContext.broadcast(word_weights)
+
+    def form(text: bytes) -> list[float]:
+        places = word_places(text)
+        return [*form_of(text), float(shared.value[places].mean()) if places else 0.0]
+
+    return with_results(docs, "form array<double>", lambda: lambda batch: {"form": [form(t) for t in utf8(batch, "text")]}, keep)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
@@ -62,18 +100,28 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return np.concatenate(([w[0] - slopes @ mean], slopes))
 
 
-def learn_form(forms: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> list[float]:
-    """Fit on documents with a known ``quality`` (0 or 1), at most about ``max_documents`` of them.
+def known_quality(labels: DataFrame, max_documents: int = 100_000) -> DataFrame:
+    """``doc_id, quality, for_words`` of documents to learn from, at most about ``max_documents``.
 
-    When there are more, a hash of the doc_id chooses. With one class only, the weights say
-    nothing and every document has the same evidence.
+    When there are more, a hash of the doc_id chooses. Half of them, ``for_words``, teach the weights of words and
+    the others those of the model, which so sees words as they do on new documents. Of several
+    labels for one document the highest counts.
     """
-    known = saved(labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality")))
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    known = saved(known)
     share = max_documents / max(known.count(), max_documents)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = forms.join(F.broadcast(chosen), "doc_id").select("form", "quality").toPandas()
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000))
+    return known.where(draw < int(share * 1_000_000)).withColumn("for_words", F.pmod(F.xxhash64("doc_id", F.lit(31)), F.lit(2)) == 0)
+
+
+def learn_form(labelled: DataFrame) -> list[float]:
+    """Weights of the numbers in ``form``, the constant first, fitted on ``quality`` (0 or 1).
+
+    With one class only, they say nothing and every document has the same evidence.
+    """
+    rows = labelled.select("form", "quality").toPandas()
     if rows["quality"].nunique() < 2:
-        return [0.0] * 8
+        return [0.0]
     return fit_logistic(np.array(rows["form"].tolist()), rows["quality"].to_numpy(float)).tolist()
 
 
@@ -104,8 +152,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Col
     Null sites and sections are groups of their own.
     """
     placed = docs.select("doc_id", "text", *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in (("site", site), ("section", section))])
-    forms = saved(with_form(placed, ["doc_id", "site", "section"]))
-    weights = learn_form(forms.select("doc_id", "form"), labels)
+    known = F.broadcast(known_quality(labels))
+    word_weights = learn_words(placed.join(known.where("for_words"), "doc_id"))
+    forms = saved(with_form(placed, ["doc_id", "site", "section"], word_weights))
+    weights = learn_form(forms.join(known.where("not for_words"), "doc_id"))
     linear = F.lit(weights[0]) + sum(F.col("form")[i] * w for i, w in enumerate(weights[1:]))
     scored = forms.select("doc_id", "site", "section", (1 / (1 + F.exp(-linear))).alias("p"))
 
