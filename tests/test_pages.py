@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
+from campaignkit.operators.html import fact_batches
 from campaignkit.plans import pages
 
 HOST = "https://www.example.com"
@@ -175,3 +177,10 @@ def test_a_page_is_parsed_only_once(spark, scratch):
         titles.append([r.title for r in pages.note_metrics_report(spark, scratch).orderBy("line_no").collect()])
     assert titles == [["first", pages.TITLE_UNREACHABLE], ["first", "second"], ["first", "second"]]
     assert pages.page_facts_table(spark, scratch).read(spark).count() == 2
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    html = [f'<meta name="og:title" content="{i}">' for i in range(1000)]
+    parts = list(fact_batches([pa.RecordBatch.from_pydict({"url": [str(i) for i in range(1000)], "html": html})], ["url"]))
+    assert max(p.num_rows for p in parts) <= 100
+    assert [r for p in parts for r in zip(p["url"].to_pylist(), p["title"].to_pylist())] == [(str(i), str(i)) for i in range(1000)]
