@@ -3,10 +3,12 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from campaignkit.operators.responses import refetch_list
 from campaignkit.plans import exports, payout
 from campaignkit.sources.sheets import read_sheet_records, read_upload_folder
-from campaignkit.sources.sinks import write_csv
+from campaignkit.sources.sinks import write_csv, write_workbooks
 from tests.test_responses import _responses
 
 
@@ -44,3 +46,15 @@ def test_heat_json_lines_unescaped(spark, sf01, scratch):
     exports.export_heat_reports(spark, sf01, folder)
     lines = [ln for p in glob.glob(os.path.join(folder, "records_jsonl", "part-*")) for ln in open(p, encoding="utf-8")]
     assert lines and not any("\\u" in ln for ln in lines)
+
+
+def test_workbooks_compute_whole_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def text(pos):
+        computed.add(1)
+        return f"row {pos}"
+
+    df = spark.range(300).select(F.concat(F.lit("c"), F.col("id") % 3).alias("campaign"), F.col("id").alias("pos"), F.udf(text)("id").alias("text"))
+    report = write_workbooks(df, "campaign", os.path.join(scratch, "books"), {}, ["pos"])
+    assert [r.rows for r in report.collect()] == [100] * 3 and computed.value == 300
